@@ -172,7 +172,12 @@ def merge_by_key(
     # Partition values are few (months, hash buckets), so listing them on the driver stays small.
     update_parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
     in_scope = current.where(F.col(partition_col).isin(update_parts))
-    touched = updates.exceptAll(in_scope).select(partition_col)
+    # New or changed rows: no stored row is equal to them in every column (NULLs compare equal).
+    same = [updates[c].eqNullSafe(in_scope[c]) for c in columns]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    touched = updates.join(in_scope, cond, "left_anti").select(partition_col)
     if deletes is not None:
         gone = current.join(deletes.select(*keys).distinct(), list(keys), "left_semi")
         touched = touched.unionByName(gone.select(partition_col))
