@@ -22,7 +22,8 @@ def split_source(spark, src_root: str, dst_root: str, table: str, pieces: int) -
         __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("__pos")) - 1) * pieces / max(n, 1))
     for p in range(pieces):
         part = w.where(F.floor("__piece") == p).drop("__pos", "__piece")
-        part.coalesce(1).write.parquet(f"{dst_root}/{table}.parquet/piece={p:03d}")
+        # Appended one after another: each piece is one file, newer than the previous one.
+        part.coalesce(1).write.mode("append").parquet(f"{dst_root}/{table}.parquet")
 
 
 def test_events_stream_restart_equals_batch(spark, scratch):
@@ -33,7 +34,7 @@ def test_events_stream_restart_equals_batch(spark, scratch):
         spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
     first = se.stream_ingest_events(spark, root, warehouse=scratch).count()
     again = se.stream_ingest_events(spark, root, warehouse=scratch)  # a restart with nothing new
-    batch = mdl.raw_slices(spark, root)["events"].drop("piece")
+    batch = mdl.raw_slices(spark, root)["events"]
     assert first == again.count() == batch.count()
     ok, msg = same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in batch.collect()])
     assert ok, msg
