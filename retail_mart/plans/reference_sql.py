@@ -375,8 +375,8 @@ SESSION_SUMMARY_SQL = W + """
 , e AS (SELECT DISTINCT ON (event_id) * FROM stg_events),
 s AS (SELECT session_id, MIN(customer_id) AS customer_id, MIN(event_at) AS started_at, MAX(event_at) AS ended_at,
              CAST(COUNT(DISTINCT event_id) AS BIGINT) AS events, CAST(COUNT(DISTINCT uri) AS BIGINT) AS pages,
-             arg_min(traffic_source, (event_at, event_id)) AS traffic_source,
-             arg_min(browser, (event_at, event_id)) AS browser,
+             arg_min_null(traffic_source, (event_at, event_id)) AS traffic_source,
+             arg_min_null(browser, (event_at, event_id)) AS browser,
              COALESCE(bool_or(event_type = 'purchase'), false) AS converted,
              COALESCE(bool_or(event_type = 'cart'), false) AS carted
       FROM e GROUP BY session_id)

@@ -271,16 +271,26 @@ def product_pairs_in_orders(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS
 
 
 def inter_order_days(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Distribution of calendar days between a customer's consecutive orders."""
+    """Distribution of calendar days between a customer's consecutive orders.
+
+    Gaps are whole UTC days, so consecutive orders on the same day form ``n - 1`` pairs of gap 0 and
+    the first order of each later active day pairs with the customer's previous active day. The
+    orders are therefore reduced to one row per (customer, day) before the only window, which runs
+    over a customer's active days: its size is bounded by the length of the period, however many
+    orders a heavy customer places.
+    """
     orders = mdl.staged_models(spark, root, cutoff, as_of)["stg_orders"].where(F.col("customer_id").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("ordered_at", "order_id")
-    gaps = (orders.select("customer_id", "ordered_at", "order_id")
-            .withColumn("prev_at", F.lag("ordered_at").over(w))
-            .where(F.col("prev_at").isNotNull())
-            .select("customer_id",
-                    days_between(utc_date(F.col("ordered_at")), utc_date(F.col("prev_at"))).alias("gap_days")))
-    return gaps.groupBy("gap_days").agg(F.count(F.lit(1)).alias("pairs"),
-                                        F.count_distinct("customer_id").alias("customers"))
+    days = (orders.groupBy("customer_id", utc_date(F.col("ordered_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    same_day = days.where(F.col("n") > 1).select("customer_id", F.lit(0).cast("long").alias("gap_days"),
+                                                 (F.col("n") - 1).alias("pairs"))
+    w = Window.partitionBy("customer_id").orderBy("day")
+    later = (days.withColumn("prev_day", F.lag("day").over(w)).where(F.col("prev_day").isNotNull())
+             .select("customer_id", days_between(F.col("day"), F.col("prev_day")).alias("gap_days"),
+                     F.lit(1).cast("long").alias("pairs")))
+    return (same_day.unionByName(later).groupBy("gap_days")
+            .agg(F.sum("pairs").cast("long").alias("pairs"),
+                 F.count_distinct("customer_id").alias("customers")))
 
 
 def approx_distinct_customers_by_month(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF,
