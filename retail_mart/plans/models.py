@@ -7,6 +7,8 @@ time bounds reach the Parquet scans.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart.operators import facts, slicing, staging
@@ -14,46 +16,78 @@ from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF
 from retail_mart.sources.tables import read_source
 
 
-def raw_slices(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> dict[str, DataFrame]:
+class Models(Mapping):
+    """A name -> DataFrame mapping whose entries are built on first access and then reused.
+
+    A job that needs two models opens only the sources behind them (opening a Parquet source lists
+    its files and reads a footer).
+    """
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def raw_slices(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> Models:
     """The seven raw tables an ingestion run stores, as lazy DataFrames over the sources."""
-    orders = read_source(spark, root, "orders")
-    order_slice = slicing.slice_since(orders, "created_at", cutoff)
-    return {
-        "orders": order_slice,
+    def src(name):
+        return read_source(spark, root, name)
+
+    raw: Models
+
+    def order_slice():
+        return slicing.slice_since(src("orders"), "created_at", cutoff)
+
+    def order_items():
         # Lines are matched against the source orders, never the stored raw orders.
-        "order_items": slicing.slice_by_parent(
-            read_source(spark, root, "order_items"), order_slice, "order_id"),
-        "inventory_items": slicing.slice_since(read_source(spark, root, "inventory_items"), "created_at", cutoff),
-        "events": slicing.slice_since(read_source(spark, root, "events"), "created_at", cutoff),
-        "users": slicing.copy_dimension(read_source(spark, root, "users")),
-        "products": slicing.copy_dimension(read_source(spark, root, "products")),
-        "distribution_centers": slicing.copy_dimension(read_source(spark, root, "distribution_centers")),
-    }
-
-
-def staged_from_raw(raw: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The seven staged models from raw tables (stored or lazy)."""
-    return {
-        "stg_orders": staging.stg_orders(raw["orders"], as_of),
-        "stg_order_items": staging.stg_order_items(raw["order_items"], as_of),
-        "stg_events": staging.stg_events(raw["events"], as_of),
-        "stg_users": staging.stg_users(raw["users"]),
-        "stg_products": staging.stg_products(raw["products"]),
-        "stg_inventory_items": staging.stg_inventory_items(raw["inventory_items"]),
-        "stg_distribution_centers": staging.stg_distribution_centers(raw["distribution_centers"]),
-    }
+        return slicing.slice_by_parent(src("order_items"), raw["orders"], "order_id")
+
+    raw = Models({
+        "orders": order_slice,
+        "order_items": order_items,
+        "inventory_items": lambda: slicing.slice_since(src("inventory_items"), "created_at", cutoff),
+        "events": lambda: slicing.slice_since(src("events"), "created_at", cutoff),
+        "users": lambda: slicing.copy_dimension(src("users")),
+        "products": lambda: slicing.copy_dimension(src("products")),
+        "distribution_centers": lambda: slicing.copy_dimension(src("distribution_centers")),
+    })
+    return raw
+
+
+def staged_from_raw(raw: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> Models:
+    """The seven staged models from raw tables (stored or lazy), each built when first used."""
+    return Models({
+        "stg_orders": lambda: staging.stg_orders(raw["orders"], as_of),
+        "stg_order_items": lambda: staging.stg_order_items(raw["order_items"], as_of),
+        "stg_events": lambda: staging.stg_events(raw["events"], as_of),
+        "stg_users": lambda: staging.stg_users(raw["users"]),
+        "stg_products": lambda: staging.stg_products(raw["products"]),
+        "stg_inventory_items": lambda: staging.stg_inventory_items(raw["inventory_items"]),
+        "stg_distribution_centers": lambda: staging.stg_distribution_centers(raw["distribution_centers"]),
+    })
 
 
 def staged_models(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF,
-                  as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+                  as_of=DEFAULT_AS_OF) -> Models:
     return staged_from_raw(raw_slices(spark, root, cutoff), as_of)
 
 
-def costed_lines(models: dict[str, DataFrame]) -> DataFrame:
+def costed_lines(models: Mapping[str, DataFrame]) -> DataFrame:
     return facts.cost_items(models["stg_order_items"], models["stg_inventory_items"])
 
 
-def fact_lines(models: dict[str, DataFrame]) -> DataFrame:
+def fact_lines(models: Mapping[str, DataFrame]) -> DataFrame:
     """The order-line fact, computed (not read from storage)."""
     return facts.fct_order_items(costed_lines(models), models["stg_orders"])
 

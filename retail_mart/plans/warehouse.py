@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,7 +56,7 @@ def stg_distribution_centers(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_A
     return _staged_view(spark, root, "stg_distribution_centers", cutoff, as_of)
 
 
-def publish_staging_views(models: dict[str, DataFrame]) -> None:
+def publish_staging_views(models: Mapping[str, DataFrame]) -> None:
     for name, df in models.items():
         store.publish_view(df, name)
 
@@ -71,7 +73,7 @@ def fact_path(warehouse: str) -> str:
     return f"{warehouse}/marts/fct_order_items"
 
 
-def store_fact(models: dict[str, DataFrame], warehouse: str) -> DataFrame:
+def store_fact(models: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
     """Build the fact, commit it as a new version of the stored table, and read that version back."""
     spark = models["stg_orders"].sparkSession
     version = store.write_table(mdl.fact_lines(models), fact_path(warehouse))
@@ -96,7 +98,7 @@ def staging_tests(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> Da
     return quality.run_checks(mdl.staged_models(spark, root, cutoff, as_of), quality.STAGING_CHECKS)
 
 
-def _fact_checks(models: dict[str, DataFrame], stored_fact: DataFrame) -> DataFrame:
+def _fact_checks(models: Mapping[str, DataFrame], stored_fact: DataFrame) -> DataFrame:
     return quality.run_checks({**models, "fct_order_items": stored_fact}, quality.FACT_CHECKS)
 
 
@@ -139,7 +141,7 @@ def warehouse_build(spark: SparkSession, root: str, warehouse: str | None = None
     return spark.createDataFrame(rows, BUILD_REPORT_SCHEMA)
 
 
-def _models_with_fact(spark, root, cutoff, as_of) -> dict[str, DataFrame]:
+def _models_with_fact(spark, root, cutoff, as_of) -> Mapping[str, DataFrame]:
     models = mdl.staged_models(spark, root, cutoff, as_of)
     return {**models, "fct_order_items": mdl.fact_lines(models)}
 
