@@ -254,6 +254,33 @@ def exact_quantiles(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
+# Baskets with more distinct products than this are split into a grid of join keys.
+PAIR_BLOCK = 2000
+
+
+def basket_pairs(baskets: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Every unordered pair of distinct products within each order, produced exactly once.
+
+    ``baskets`` holds distinct ``(order_id, product_id)``. A basket of k products is joined with
+    itself on ``(order_id, bucket_a, bucket_b)``, where a product's bucket is a hash modulo
+    ``s = ceil(k / block)``: the left copy of product a carries its own bucket and every value for
+    the other, the right copy of b the reverse, so the pair (a, b) meets in exactly one key. Ordinary
+    baskets have s = 1 (one key, no copies); a huge basket is spread over s * s tasks of at most
+    about ``block`` by ``block`` products instead of one task doing all k * k comparisons.
+    """
+    sized = baskets.join(baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")), "order_id")
+    spread = F.greatest(F.lit(1), F.ceil(F.col("k") / F.lit(block))).cast("int")
+    bucket = F.pmod(F.xxhash64("product_id"), spread).cast("int")
+    every = F.explode(F.sequence(F.lit(0), spread - 1))
+    left = sized.select("order_id", F.col("product_id").alias("product_a"),
+                        bucket.alias("bucket_a"), every.alias("bucket_b"))
+    right = sized.select("order_id", F.col("product_id").alias("product_b"),
+                         every.alias("bucket_a"), bucket.alias("bucket_b"))
+    return (left.join(right, ["order_id", "bucket_a", "bucket_b"])
+            .where(F.col("product_a") < F.col("product_b"))
+            .select("order_id", "product_a", "product_b"))
+
+
 def product_pairs_in_orders(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, min_orders: int = 2) -> DataFrame:
     """How many orders contain both products of a pair; pairs seen in at least ``min_orders`` orders.
 
@@ -263,10 +290,7 @@ def product_pairs_in_orders(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS
     fact = _fact(spark, root, cutoff, as_of)
     baskets = (fact.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
                .select("order_id", "product_id").distinct())
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return (basket_pairs(baskets).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 
 

@@ -145,3 +145,17 @@ def test_email_hash(spark):
     assert got[1] == "08168cd80dfd534ab0f10af10f1303fe00af2d43ab5c1432360d137f8197e17a"
     assert got[2] != got[1] and len(got[2]) == 64
     assert got[3] is None
+
+
+def test_basket_pairs_are_exact_when_baskets_are_split(spark):
+    from itertools import combinations
+
+    from retail_mart.plans.reports import basket_pairs
+
+    # Made-up baskets: order 1 is large enough to be split over a grid with block=3.
+    rows = [(1, p) for p in range(1, 12)] + [(2, 3), (2, 5), (3, 7)]
+    baskets = spark.createDataFrame(rows, "order_id long, product_id long")
+    got = sorted(tuple(r) for r in basket_pairs(baskets, block=3).collect())
+    expected = sorted((o, a, b) for o in (1, 2, 3)
+                      for a, b in combinations(sorted(p for oo, p in rows if oo == o), 2))
+    assert got == expected
