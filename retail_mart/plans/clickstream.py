@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.dates import utc_date
 from retail_mart.functions.money import ratio
+from retail_mart.operators.sequences import with_next
 from retail_mart.plans import models as mdl
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, warehouse_root
 from retail_mart.sources import store
@@ -87,20 +88,25 @@ def event_funnel_by_day(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF)
     )
 
 
+# Consecutive sequence numbers handled together when finding each event's successor.
+SEQUENCE_BLOCK = 10_000
+
+
 def page_transitions(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Counts of consecutive event-type steps within sessions.
 
-    Sessions are short labelled visits, so the per-session window holds a handful of rows.
+    Events are ordered by sequence number, time and id within a session. The successor of each
+    event is found block by block of ``SEQUENCE_BLOCK`` sequence numbers (see
+    ``retail_mart.operators.sequences.with_next``), so even a very long session is never sorted in
+    one task.
     """
-    events = dedup_events(_staged_events(spark, root, cutoff, as_of))
-    w = Window.partitionBy("session_id").orderBy("sequence_number", "event_at", "event_id")
-    steps = (events.select("session_id", "sequence_number", "event_at", "event_id",
-                           F.col("event_type").alias("from_event_type"))
-             .withColumn("to_event_type", F.lead("from_event_type").over(w))
-             .withColumn("has_next", F.lead("event_id").over(w).isNotNull())
-             .where(F.col("has_next")))
-    return steps.groupBy("from_event_type", "to_event_type").agg(
-        F.count(F.lit(1)).alias("transitions"), F.count_distinct("session_id").alias("sessions"))
+    events = dedup_events(_staged_events(spark, root, cutoff, as_of)).select(
+        "session_id", "sequence_number", "event_at", "event_id", "event_type")
+    block = F.floor(F.col("sequence_number") / F.lit(SEQUENCE_BLOCK))
+    steps = with_next(events, "session_id", ["sequence_number", "event_at", "event_id"], block, ["event_type"])
+    return (steps.where(F.col("next_exists"))
+            .groupBy(F.col("event_type").alias("from_event_type"), F.col("next_event_type").alias("to_event_type"))
+            .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("session_id").alias("sessions")))
 
 
 def approx_distinct_sessions_by_day(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF,

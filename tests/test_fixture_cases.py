@@ -159,3 +159,18 @@ def test_basket_pairs_are_exact_when_baskets_are_split(spark):
     expected = sorted((o, a, b) for o in (1, 2, 3)
                       for a, b in combinations(sorted(p for oo, p in rows if oo == o), 2))
     assert got == expected
+
+
+def test_next_row_across_blocks_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from retail_mart.operators.sequences import with_next
+
+    # Made-up sequences: group "a" spans several blocks of 3 positions, with a gap and a tie on position.
+    rows = [("a", p, p * 10 + e, f"t{p}") for p, e in [(1, 0), (2, 0), (3, 0), (3, 1), (4, 0), (9, 0), (10, 0)]]
+    rows += [("b", 5, 1, "x"), ("c", 1, 1, "y"), ("c", 2, 2, "z")]
+    df = spark.createDataFrame(rows, "g string, pos long, id long, v string")
+    got = with_next(df, "g", ["pos", "id"], F.floor(F.col("pos") / 3), ["v"])
+    w = Window.partitionBy("g").orderBy("pos", "id")
+    want = df.withColumn("next_v", F.lead("v").over(w))
+    assert sorted((r.g, r.id, r.next_v) for r in got.collect()) == sorted((r.g, r.id, r.next_v) for r in want.collect())
