@@ -102,3 +102,24 @@ def sell_through_by_product(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS
             .select("product_id", "units_received", "units_sold",
                     ratio(F.col("units_sold"), F.col("units_received")).alias("sell_through"),
                     (F.col("units_received") - F.col("units_sold")).alias("units_on_hand")))
+
+
+def sell_through_by_category(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sell-through and unsold stock cost per department and category, for buying decisions.
+
+    Each distinct stock unit received in the period counts once (sold when any copy sold before
+    ``as_of``); department and category come from the catalogue (NULL when the product is unknown).
+    """
+    t = F.lit(as_utc(as_of))
+    models = mdl.staged_models(spark, root, cutoff, as_of)
+    sold_flag = F.col("sold_at").isNotNull() & (F.col("sold_at") < t)
+    units = (models["stg_inventory_items"].groupBy("inventory_item_id")
+             .agg(F.max("product_id").alias("product_id"), F.max(sold_flag).alias("sold"), F.max("cost").alias("cost")))
+    products = models["stg_products"].select("product_id", "department", "category")
+    return (units.join(products, "product_id", "left")
+            .groupBy("department", "category")
+            .agg(F.count(F.lit(1)).alias("units_received"),
+                 F.count_if(F.col("sold")).alias("units_sold"),
+                 msum(F.when(~F.col("sold"), F.col("cost"))).alias("unsold_cost"))
+            .select("department", "category", "units_received", "units_sold",
+                    ratio(F.col("units_sold"), F.col("units_received")).alias("sell_through"), "unsold_cost"))

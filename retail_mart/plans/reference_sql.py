@@ -474,6 +474,24 @@ FROM fct_order_items GROUP BY order_date"""
 
 FACT_REPEATS_COLLAPSED_SQL = W + "SELECT DISTINCT ON (order_item_id) * FROM fct_order_items"
 
+BASKET_SIZE_DISTRIBUTION_SQL = W + """
+, o AS (SELECT order_id, COUNT(*) AS lines, COUNT(DISTINCT product_id) AS products,
+               SUM(CAST(sale_price AS DECIMAL(18,6))) AS rev
+        FROM fct_order_items WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT CAST(lines AS BIGINT) AS lines, CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(rev) AS DOUBLE) AS gross_revenue,
+       CAST(SUM(rev) AS DOUBLE) / COUNT(*) AS avg_order_revenue, AVG(products) AS avg_distinct_products
+FROM o GROUP BY lines"""
+
+SELL_THROUGH_BY_CATEGORY_SQL = W + f"""
+, u AS (SELECT inventory_item_id, MAX(product_id) AS product_id,
+               bool_or(sold_at IS NOT NULL AND sold_at < {AS_OF}) AS sold, MAX(cost) AS cost
+        FROM stg_inventory_items GROUP BY inventory_item_id)
+SELECT p.department, p.category, CAST(COUNT(*) AS BIGINT) AS units_received,
+       CAST(COUNT(*) FILTER (WHERE sold) AS BIGINT) AS units_sold,
+       CAST(COUNT(*) FILTER (WHERE sold) AS DOUBLE) / COUNT(*) AS sell_through,
+       {_msum_if('u.cost', 'NOT sold')} AS unsold_cost
+FROM u LEFT JOIN stg_products p USING (product_id) GROUP BY p.department, p.category"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "ingest_orders": INGEST_ORDERS_SQL,
@@ -542,4 +560,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_revenue_daily": STREAM_REVENUE_DAILY_SQL,
     "stream_fact_upsert": FACT_REPEATS_COLLAPSED_SQL,
     "incremental_fact_merge": FACT_REPEATS_COLLAPSED_SQL,
+    "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
+    "sell_through_by_category": SELL_THROUGH_BY_CATEGORY_SQL,
 }

@@ -342,3 +342,23 @@ def approx_delivery_quantiles_by_dc(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DE
             .agg(F.count(F.lit(1)).alias("delivered_items"), q.alias("q"))
             .select("distribution_center_id", "delivered_items",
                     F.col("q")[0].cast("long").alias("p50_days"), F.col("q")[1].cast("long").alias("p90_days")))
+
+
+def basket_size_distribution(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Orders by their number of lines, with the revenue each basket size brings.
+
+    One row per ``lines`` value (lines per order in the fact, repeats counted): ``orders``,
+    ``gross_revenue`` (exact), ``avg_order_revenue`` and ``avg_distinct_products``.
+    """
+    per_order = (_fact(spark, root, cutoff, as_of).where(F.col("order_id").isNotNull())
+                 .groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("lines"),
+                      F.count_distinct("product_id").alias("products"),
+                      F.sum(F.col("sale_price").cast("decimal(18,6)")).alias("rev")))
+    return (per_order.groupBy("lines")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("rev").cast("double").alias("gross_revenue"),
+                 F.avg("products").alias("avg_distinct_products"))
+            .select("lines", "orders", "gross_revenue",
+                    ratio(F.col("gross_revenue"), F.col("orders")).alias("avg_order_revenue"),
+                    "avg_distinct_products"))

@@ -64,6 +64,8 @@ QUERIES = {
     "inventory_aging": inventory.inventory_aging,
     "stock_on_hand_daily": inventory.stock_on_hand_daily,
     "sell_through_by_product": inventory.sell_through_by_product,
+    "sell_through_by_category": inventory.sell_through_by_category,
+    "basket_size_distribution": reports.basket_size_distribution,
     "stream_ingest_events": stream_events.stream_ingest_events,
     "stream_stg_events": stream_events.stream_stg_events,
     "stream_event_counts_hourly": stream_events.stream_event_counts_hourly,

@@ -88,3 +88,22 @@ def test_fact_plan_pushes_filters_and_has_no_python(spark):
     plan = mdl.fact(spark, folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from conftest import same_rows
+
+    root = folder("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs = (reports.metrics_by_category, reports.metrics_overall, reports.customer_cohort_retention)
+    results = {}
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            for job in jobs:
+                results[(job.__name__, n)] = [tuple(r) for r in job(spark, root).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for job in jobs:
+        ok, msg = same_rows(results[(job.__name__, "1")], results[(job.__name__, "7")], rel=0.0)
+        assert ok, msg
