@@ -111,9 +111,13 @@ def stream_event_counts_hourly(spark: SparkSession, root: str, warehouse: str |
     last_closed = closed.agg(F.max("window_start")).collect()[0][0]
     if last_closed is None:
         return hourly_counts(staged)
-    # Open hours: everything after the last hour the stream has finalised.
+    # Open hours: everything after the last hour the stream has finalised. The date predicate prunes
+    # the staged table's day partitions; the time predicate then selects the open hours.
     tail_start = F.lit(last_closed) + F.expr("INTERVAL 1 HOUR")
-    tail = hourly_counts(staged.where(F.col("event_at") >= tail_start))
+    recent = (spark.read.parquet(staged_table)
+              .where(F.col(store.PARTITION_DATE) >= utc_date(tail_start))
+              .select(*STAGED_COLUMNS))
+    tail = hourly_counts(recent.where(F.col("event_at") >= tail_start))
     return closed.select("window_start", "event_type", "events", "sessions", "signed_in_events").unionByName(
         tail.select("window_start", "event_type", "events", "sessions", "signed_in_events"))
 
