@@ -38,20 +38,31 @@ def events_dedup(spark, root, warehouse=None, cutoff=DEFAULT_CUTOFF, as_of=DEFAU
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per session from deduplicated staged events.
 
-    All parts are plain aggregates (min/max over structs for the landing event), so sessions are
-    summarised with map-side partial aggregation and no per-session sort.
+    Events arrive with each id once, so counting ids counts distinct events; distinct pages are
+    counted by first reducing to one row per (session, uri). Everything else is a plain aggregate
+    (a min over a struct picks the landing event), so there is a single distinct-free pass with
+    map-side partial aggregation and no per-session sort.
     """
     first = F.min(F.struct("event_at", "event_id", "traffic_source", "browser"))
-    return (events.groupBy("session_id")
+    per_uri = events.groupBy("session_id", "uri").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.min("event_at").alias("started_at"),
+        F.max("event_at").alias("ended_at"),
+        F.count("event_id").alias("events"),
+        first.alias("first"),
+        F.max(F.col("event_type") == "purchase").alias("converted"),
+        F.max(F.col("event_type") == "cart").alias("carted"))
+    return (per_uri.groupBy("session_id")
             .agg(F.min("customer_id").alias("customer_id"),
-                 F.min("event_at").alias("started_at"),
-                 F.max("event_at").alias("ended_at"),
-                 F.count_distinct("event_id").alias("events"),
-                 F.count_distinct("uri").alias("pages"),
-                 first.alias("first"),
-                 F.max(F.col("event_type") == "purchase").alias("converted"),
-                 F.max(F.col("event_type") == "cart").alias("carted"))
-            .select("session_id", "customer_id", "started_at", "ended_at", "events", "pages",
+                 F.min("started_at").alias("started_at"),
+                 F.max("ended_at").alias("ended_at"),
+                 F.sum("events").alias("events"),
+                 F.count("uri").alias("pages"),
+                 F.min("first").alias("first"),
+                 F.max("converted").alias("converted"),
+                 F.max("carted").alias("carted"))
+            .select("session_id", "customer_id", "started_at", "ended_at",
+                    F.col("events").cast("long").alias("events"), F.col("pages").cast("long").alias("pages"),
                     F.col("first.traffic_source").alias("traffic_source"),
                     F.col("first.browser").alias("browser"),
                     F.coalesce("converted", F.lit(False)).alias("converted"),
@@ -76,16 +87,28 @@ def conversion_by_traffic_source(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAU
 
 
 def event_funnel_by_day(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per UTC day: sessions, and sessions that viewed a product, carted and purchased; events."""
+    """Per UTC day: sessions, and sessions that viewed a product, carted and purchased; events.
+
+    Sessions are first reduced to one row per (day, session) carrying three flags, and events to one
+    row per id; both are then counted per day. This replaces five distinct aggregates (which Spark
+    would evaluate by copying every event row five times before the shuffle) with plain ones.
+    """
     events = _staged_events(spark, root, cutoff, as_of).withColumn("day", utc_date(F.col("event_at")))
     t = F.col("event_type")
-    return events.groupBy("day").agg(
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct(F.when(t == "product", F.col("session_id"))).alias("product_sessions"),
-        F.count_distinct(F.when(t == "cart", F.col("session_id"))).alias("cart_sessions"),
-        F.count_distinct(F.when(t == "purchase", F.col("session_id"))).alias("purchase_sessions"),
-        F.count_distinct("event_id").alias("events"),
-    )
+    per_session = (events.groupBy("day", "session_id")
+                   .agg(F.max(t == "product").alias("p"), F.max(t == "cart").alias("c"),
+                        F.max(t == "purchase").alias("b"))
+                   .groupBy("day")
+                   .agg(F.count(F.lit(1)).alias("sessions"),
+                        F.count_if(F.col("p")).alias("product_sessions"),
+                        F.count_if(F.col("c")).alias("cart_sessions"),
+                        F.count_if(F.col("b")).alias("purchase_sessions")))
+    # An event id has one timestamp, so its copies fall on the same day.
+    per_day_events = (events.select("day", "event_id").where(F.col("event_id").isNotNull()).distinct()
+                      .groupBy("day").agg(F.count(F.lit(1)).alias("events")))
+    return (per_session.join(per_day_events, "day", "left")
+            .select("day", "sessions", "product_sessions", "cart_sessions", "purchase_sessions",
+                    F.coalesce("events", F.lit(0)).cast("long").alias("events")))
 
 
 # Consecutive sequence numbers handled together when finding each event's successor.
