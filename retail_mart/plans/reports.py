@@ -83,18 +83,46 @@ def _fact_with_customers(spark, root, cutoff, as_of, columns) -> DataFrame:
     return mdl.fact_lines(models).join(users, "customer_id", "left")
 
 
+def revenue_by_customer_attribute(fact: DataFrame, attribute: str) -> DataFrame:
+    """Customers, orders, items, revenue, margin and return rate per value of a customer attribute.
+
+    An order belongs to one customer, so distinct orders and customers are counted by aggregating
+    in three plain levels - (attribute, customer, order), (attribute, customer), attribute - with
+    exact decimal sums carried up. That avoids evaluating two distinct counts at once, which Spark
+    does by copying every fact row once per distinct count before the shuffle.
+    """
+    keep = ~F.col("is_returned") & ~F.col("is_cancelled")
+    dec = "decimal(18,6)"
+    per_order = fact.groupBy(attribute, "customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(F.col("sale_price").cast(dec)).alias("rev"),
+        F.sum(F.when(keep, F.col("sale_price")).cast(dec)).alias("net"),
+        F.sum(F.col("gross_profit").cast(dec)).alias("profit"),
+        F.count_if(F.col("is_returned")).alias("returned"))
+    per_customer = per_order.groupBy(attribute, "customer_id").agg(
+        F.count("order_id").alias("orders"), F.sum("items").alias("items"), F.sum("rev").alias("rev"),
+        F.sum("net").alias("net"), F.sum("profit").alias("profit"), F.sum("returned").alias("returned"))
+    return (per_customer.groupBy(attribute)
+            .agg(F.count("customer_id").alias("customers"), F.sum("orders").alias("orders"),
+                 F.sum("items").alias("items_sold"), F.sum("rev").cast("double").alias("gross_revenue"),
+                 F.sum("net").cast("double").alias("net_revenue"),
+                 F.sum("profit").cast("double").alias("gross_profit"), F.sum("returned").alias("returned"))
+            .select(attribute, "customers", F.col("orders").cast("long").alias("orders"),
+                    F.col("items_sold").cast("long").alias("items_sold"), "gross_revenue", "net_revenue",
+                    ratio(F.col("gross_profit"), F.col("gross_revenue")).alias("gross_margin"),
+                    ratio(F.col("returned"), F.col("items_sold")).alias("return_rate")))
+
+
 def revenue_by_acquisition_channel(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Revenue, margin and returns by the channel through which each ordering customer was acquired."""
     fact = _fact_with_customers(spark, root, cutoff, as_of, ["traffic_source"])
-    return fact.groupBy("traffic_source").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        *metric_columns(["orders", "items_sold", "gross_revenue", "net_revenue", "gross_margin", "return_rate"]))
+    return revenue_by_customer_attribute(fact, "traffic_source")
 
 
 def revenue_by_country(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Revenue, margin and return rate by the ordering customer's country."""
     fact = _fact_with_customers(spark, root, cutoff, as_of, ["country"])
-    return fact.groupBy("country").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        *metric_columns(["orders", "items_sold", "gross_revenue", "gross_margin", "return_rate"]))
+    return revenue_by_customer_attribute(fact, "country").drop("net_revenue")
 
 
 def revenue_rollup_month_category(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
