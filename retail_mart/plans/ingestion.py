@@ -113,9 +113,12 @@ def raw_backfill_by_day(spark: SparkSession, root: str, warehouse: str | None =
     day loaded twice is replaced, never appended. Steps touch disjoint partitions, so up to
     ``parallel_steps`` of them run as concurrent Spark jobs. Returns the stored table.
     """
-    warehouse = warehouse or warehouse_root(spark)
-    table = f"{warehouse}/backfill/events"
-    done_dir = f"{warehouse}/backfill/_events_days_done"
+    from retail_mart.streaming.common import state_root
+
+    # Progress is tied to the source folder, so two sources never share a backfilled table.
+    base = state_root(spark, root, f"{warehouse or warehouse_root(spark)}/backfill")
+    table = f"{base}/events"
+    done_dir = f"{base}/_events_days_done"
     done = set(store.list_children(spark, done_dir))
     events = read_source(spark, root, "events")
     days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]

@@ -10,6 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from retail_mart.settings import shared_dir
 from retail_mart.sources.tables import SOURCE_FILES
 
+# Layout version of stream checkpoints and keyed state tables. A change to a stream's state schema
+# or output layout bumps it, so a new build starts fresh state instead of resuming incompatible state.
+STATE_LAYOUT = "v1"
+
 
 def stream_source(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A source table read as a file stream in file order, one file per micro-batch by default.
@@ -31,7 +35,7 @@ def state_root(spark: SparkSession, root: str, warehouse: str | None = None) ->
     """
     base = warehouse or f"{shared_dir(spark)}/retail_mart/streams"
     digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{base}/{digest}"
+    return f"{base}/{STATE_LAYOUT}/{digest}"
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None):

@@ -106,9 +106,7 @@ def incremental_fact_merge(spark: SparkSession, root: str, warehouse: str | None
     again rewrites nothing. Returns the stored table after the merge.
     """
     base = f"{warehouse or warehouse_root(spark)}/incremental"
-    from retail_mart.streaming.common import state_root as _root
-
-    table = f"{_root(spark, root, base)}/fct_order_items"
+    table = f"{state_root(spark, root, base)}/fct_order_items"
     first = collapse_repeats(mdl.fact(spark, root, cutoff, first_as_of))
     if not store.path_exists(spark, table):
         store.merge_by_key(spark, table, first, ["order_item_id"], "order_month", _month_bucket())
