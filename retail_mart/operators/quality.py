@@ -128,9 +128,30 @@ def failures(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _not_null_counts(model: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    """All not-null tests of one model in a single pass: one row per tested column."""
+    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(c).alias("column"), F.lit("not_null").alias("test"),
+                 F.col(f"n{i}").cast("long").alias("failures"))
+        for i, c in enumerate(columns)]))
+    return wide.select(rows.alias("r")).select("r.*")
+
+
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """All ``checks`` as one report ``(model, column, test, failures, passed)``."""
-    parts = [failures(c, models) for c in checks]
+    """All ``checks`` as one report ``(model, column, test, failures, passed)``.
+
+    Not-null tests of the same model share one scan; the other tests each need their own
+    aggregation or anti-join.
+    """
+    not_null_by_model: dict[str, list[str]] = {}
+    parts = []
+    for c in checks:
+        if c.test == "not_null":
+            not_null_by_model.setdefault(c.model, []).append(c.column)
+        else:
+            parts.append(failures(c, models))
+    parts += [_not_null_counts(m, models[m], cols) for m, cols in not_null_by_model.items()]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
