@@ -28,24 +28,30 @@ def _count_if(cond: str) -> str:
 
 KEEP = "NOT is_returned AND NOT is_cancelled"
 
-# The fifteen metric columns, in report order.
-METRICS_SQL = ",\n".join([
-    f"{_msum('sale_price')} AS gross_revenue",
-    f"{_msum('gross_profit')} AS gross_profit",
-    f"{_msum('gross_profit')} / NULLIF({_msum('sale_price')}, 0) AS gross_margin",
-    f"CAST({_count_if('is_returned')} AS DOUBLE) / NULLIF(COUNT(*), 0) AS return_rate",
-    f"CAST({_count_if('is_cancelled')} AS DOUBLE) / NULLIF(COUNT(*), 0) AS cancellation_rate",
-    f"{_msum_if('sale_price', KEEP)} AS net_revenue",
-    f"{_msum_if('gross_profit', KEEP)} AS net_profit",
-    f"{_msum_if('gross_profit', 'is_returned')} AS return_cost",
-    "CAST(COUNT(*) AS BIGINT) AS items_sold",
-    "CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders",
-    f"{_msum('sale_price')} / NULLIF(CAST(COUNT(DISTINCT order_id) AS DOUBLE), 0) AS aov",
-    "AVG(days_to_ship) AS avg_days_to_ship",
-    f"AVG(days_to_ship) FILTER (WHERE {KEEP}) AS avg_days_to_ship_kept",
-    "AVG(days_to_deliver) AS avg_days_to_deliver",
-    f"AVG(days_to_deliver) FILTER (WHERE {KEEP}) AS avg_days_to_deliver_kept",
-])
+# The fifteen metric columns, in report order, as (name, expression).
+METRIC_SQL_PARTS = [
+    ("gross_revenue", _msum('sale_price')),
+    ("gross_profit", _msum('gross_profit')),
+    ("gross_margin", f"{_msum('gross_profit')} / NULLIF({_msum('sale_price')}, 0)"),
+    ("return_rate", f"CAST({_count_if('is_returned')} AS DOUBLE) / NULLIF(COUNT(*), 0)"),
+    ("cancellation_rate", f"CAST({_count_if('is_cancelled')} AS DOUBLE) / NULLIF(COUNT(*), 0)"),
+    ("net_revenue", _msum_if('sale_price', KEEP)),
+    ("net_profit", _msum_if('gross_profit', KEEP)),
+    ("return_cost", _msum_if('gross_profit', 'is_returned')),
+    ("items_sold", "CAST(COUNT(*) AS BIGINT)"),
+    ("orders", "CAST(COUNT(DISTINCT order_id) AS BIGINT)"),
+    ("aov", f"{_msum('sale_price')} / NULLIF(CAST(COUNT(DISTINCT order_id) AS DOUBLE), 0)"),
+    ("avg_days_to_ship", "AVG(days_to_ship)"),
+    ("avg_days_to_ship_kept", f"AVG(days_to_ship) FILTER (WHERE {KEEP})"),
+    ("avg_days_to_deliver", "AVG(days_to_deliver)"),
+    ("avg_days_to_deliver_kept", f"AVG(days_to_deliver) FILTER (WHERE {KEEP})"),
+]
+METRICS_SQL = ",\n".join(f"{expr} AS {name}" for name, expr in METRIC_SQL_PARTS)
+
+
+def _metric_sql(*names: str) -> str:
+    parts = dict(METRIC_SQL_PARTS)
+    return W + "SELECT " + ", ".join(f"{parts[n]} AS {n}" for n in names) + " FROM fct_order_items"
 
 
 def _utc_date(ts: str) -> str:
@@ -562,4 +568,18 @@ REFERENCE_SQL: dict[str, str] = {
     "incremental_fact_merge": FACT_REPEATS_COLLAPSED_SQL,
     "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
     "sell_through_by_category": SELL_THROUGH_BY_CATEGORY_SQL,
+    "metric_gross_revenue": _metric_sql("gross_revenue"),
+    "metric_gross_profit": _metric_sql("gross_profit"),
+    "metric_gross_margin": _metric_sql("gross_margin"),
+    "metric_return_rate": _metric_sql("return_rate"),
+    "metric_cancellation_rate": _metric_sql("cancellation_rate"),
+    "metric_net_revenue": _metric_sql("net_revenue"),
+    "metric_net_profit": _metric_sql("net_profit"),
+    "metric_return_cost": _metric_sql("return_cost"),
+    "metric_items_sold": _metric_sql("items_sold"),
+    "metric_orders": _metric_sql("orders"),
+    "metric_aov": _metric_sql("aov"),
+    "metric_avg_days_to_ship": _metric_sql("avg_days_to_ship", "avg_days_to_ship_kept"),
+    "metric_avg_days_to_deliver": _metric_sql("avg_days_to_deliver", "avg_days_to_deliver_kept"),
+    "check_suite": W + "\nUNION ALL\n".join(_test_count(*t) for t in STAGING_TEST_SPECS + FACT_TEST_SPECS),
 }

@@ -1,6 +1,6 @@
 """The library's query functions by name, as the tests address them."""
 
-from retail_mart.plans import clickstream, ingestion, inventory, reports, warehouse
+from retail_mart.plans import clickstream, dictionary, ingestion, inventory, reports, warehouse
 from retail_mart.streaming import events as stream_events
 from retail_mart.streaming import facts as stream_facts
 
@@ -73,6 +73,25 @@ QUERIES = {
     "stream_revenue_daily": stream_facts.stream_revenue_daily,
     "stream_fact_upsert": stream_facts.stream_fact_upsert,
     "incremental_fact_merge": stream_facts.incremental_fact_merge,
+    "metric_gross_revenue": dictionary.metric_gross_revenue,
+    "metric_gross_profit": dictionary.metric_gross_profit,
+    "metric_gross_margin": dictionary.metric_gross_margin,
+    "metric_return_rate": dictionary.metric_return_rate,
+    "metric_cancellation_rate": dictionary.metric_cancellation_rate,
+    "metric_net_revenue": dictionary.metric_net_revenue,
+    "metric_net_profit": dictionary.metric_net_profit,
+    "metric_return_cost": dictionary.metric_return_cost,
+    "metric_items_sold": dictionary.metric_items_sold,
+    "metric_orders": dictionary.metric_orders,
+    "metric_aov": dictionary.metric_aov,
+    "metric_avg_days_to_ship": dictionary.metric_avg_days_to_ship,
+    "metric_avg_days_to_deliver": dictionary.metric_avg_days_to_deliver,
+    "items_with_order_context": dictionary.items_with_order_context,
+    "drop_future_rows": dictionary.drop_future_rows,
+    "minimise_pii": dictionary.minimise_pii,
+    "check_suite": dictionary.check_suite,
+    "audit_grain": dictionary.audit_grain,
+    "audit_row_counts": dictionary.audit_row_counts,
 }
 
 # Jobs that store tables or stream state take a ``warehouse`` folder; tests give each a fresh one.
