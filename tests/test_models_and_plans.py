@@ -107,3 +107,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     for job in jobs:
         ok, msg = same_rows(results[(job.__name__, "1")], results[(job.__name__, "7")], rel=0.0)
         assert ok, msg
+
+
+def test_reports_do_not_copy_rows_for_distinct_counts(spark):
+    """Reports with several distinct counts are written as plain aggregation levels: no Expand."""
+    root = folder("sf0.001")
+    for job in (reports.metrics_by_customer, reports.revenue_by_acquisition_channel,
+                clickstream.event_funnel_by_day, clickstream.session_summary):
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "Expand" not in plan, job.__name__
+        assert "EvalPython" not in plan, job.__name__
