@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_mart import settings
@@ -36,9 +36,7 @@ def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Of rows that repeat an id, the one with the longest text stays (then the greatest text).
     """
-    from pyspark.sql import Window
-
-    ids = kept.select(F.col("doc_id").alias("_kept_id"))
-    rows = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
-    order = Window.partitionBy("doc_id").orderBy(F.char_length("text").desc(), F.col("text").desc())
-    return rows.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    rows = docs.withColumn("_id", key).join(kept.select(key.alias("_id")), "_id", "left_semi")
+    order = Window.partitionBy("_id").orderBy(F.char_length("text").desc(), F.col("text").desc())
+    return rows.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").select(*docs.columns)

@@ -146,6 +146,14 @@ def _last_turn(rated: DataFrame) -> DataFrame:
         F.coalesce("words", F.lit(0)) <= 2 * F.col("open"), F.col("start") + F.col("width")).otherwise(F.col("start")).alias("until")).checkpoint()
 
 
+def repeat_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: every document as many times as ``mix_documents`` takes it, with the columns of ``docs``."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    copies = mix_documents(docs).groupBy(key.alias("_id")).agg(F.max("copies").alias("_copies"))
+    taken = docs.withColumn("_id", key).join(copies, "_id")
+    return taken.withColumn("_turn", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of each document, by source weights."""
     return mix_documents(read_table(spark, folder, "documents"))

@@ -140,6 +140,17 @@ def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, score double")
 
 
+def good_documents(docs: DataFrame, field: LineField, least: float = KEEP_FROM) -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield batch.filter(pa.array(field.scores(*_features(batch["text"].cast(pa.binary()))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def remainder(doc_id: Column, parts: int) -> Column:
     """Which of ``parts`` folds a document is in: the CRC-32 of its id written as text, modulo ``parts``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts

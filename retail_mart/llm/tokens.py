@@ -30,7 +30,7 @@ class WordTokenizer:
         words = [(text or b"").split() for text in texts.to_pylist()]
         if len(self.known) > WORDS_HELD:
             self.known = {}
-        new = list(set().union(*words) - self.known.keys())
+        new = [w for w in set().union(*words) if w not in self.known]
         for at in range(0, len(new), 50_000):
             part = new[at:at + 50_000]
             found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
