@@ -20,36 +20,29 @@ from retail_mart.llm.tokens import tokenizer_path, word_tokenizer
 
 END = 49407  # the tokenizer's <|endoftext|>, which no text yields
 BLOCK = 1 << 18
+ROWS = 1000
 
 
-def _file_of(files: int):
-    return F.pmod(F.xxhash64("doc_id"), F.lit(files)).cast("int")
+def write_token_files(docs: DataFrame, folder: str, path: str, end: int = END) -> None:
+    """Write the texts as flat files of little-endian 16-bit ids into the new ``folder``, one for each partition of ``docs``.
 
-
-def write_token_files(docs: DataFrame, folder: str, path: str, end: int = END, files: int | None = None) -> int:
-    """Write the texts as flat files of little-endian 16-bit ids into the new ``folder``; returns their number.
-
-    File ``file=k`` has the documents whose hashed ``doc_id`` falls to k, by ascending ``doc_id``. Spark's text writer
-    puts the end id, as its line separator, after each document. A missing or empty text is an end id alone.
+    Spark's text writer puts the end id, as its line separator, after each document. A missing or empty text is an end
+    id alone.
     """
-    files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(path, "<u2", True)
         for batch in batches:
-            ids = pa.array(tokenizer.encode(batch["text"], "<u2"), pa.binary())
-            yield pa.record_batch({"file": batch["file"], "doc_id": batch["doc_id"], "ids": ids})
+            for at in range(0, len(batch), ROWS):
+                yield pa.record_batch({"ids": pa.array(tokenizer.encode(batch["text"].slice(at, ROWS), "<u2"), pa.binary())})
 
-    rows = docs.select(_file_of(files).alias("file"), F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    tokens = rows.mapInArrow(run, "file int, doc_id long, ids binary").repartition(files, "file").sortWithinPartitions("file", "doc_id")
+    tokens = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "ids binary")
     separator = end.to_bytes(2, "little").decode("latin-1")
-    (tokens.select("file", F.col("ids").cast("string").alias("value")).write.partitionBy("file")
-     .option("encoding", "ISO-8859-1").option("lineSep", separator).text(folder))
-    return files
+    tokens.select(F.col("ids").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", separator).text(folder)
 
 
 def find_documents(spark: SparkSession, folder: str, end: int = END, block: int = BLOCK) -> DataFrame:
-    """``file``, ``place`` (1 for its first document) and ``n_tokens`` (without the end id) of all documents in token files."""
+    """``file`` (the number in its name), ``place`` (0 for its first document) and ``n_tokens`` (without the end id) of all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,28 +52,30 @@ def find_documents(spark: SparkSession, folder: str, end: int = END, block: int
                 yield pa.record_batch({"file": pa.array([file.as_py()] * len(ends), pa.int32()), "block": pa.array(range(len(ends)), pa.int32()),
                                        "ends": pa.array(ends, pa.list_(pa.int64()))})
 
-    contents = spark.read.format("binaryFile").load(folder).select(F.col("file").cast("int"), "content")
+    contents = spark.read.format("binaryFile").load(folder).select(
+        F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("int").alias("file"), "content")
     blocks = contents.mapInArrow(run, "file int, block int, ends array<long>")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.select("file", "ends", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("found"),
                              F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1)).alias("last"))
     one = stitched.select("file", "found", "last", "ends", F.posexplode("ends").alias("k", "stop"))
     before = F.when(F.col("k") == 0, F.col("last")).otherwise(F.get("ends", F.col("k") - 1))
-    return one.select("file", (F.col("found") + F.col("k") + 1).alias("place"), (F.col("stop") - before - 1).alias("n_tokens"))
+    return one.select("file", (F.col("found") + F.col("k")).alias("place"), (F.col("stop") - before - 1).alias("n_tokens"))
 
 
 def token_counts(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every document, counted in the token files written for them.
 
-    Rows that repeat a ``doc_id`` each get the count of one of its rows. An empty table gives an empty result.
+    ``docs`` is read twice, for the files and for the ids in their order, so it must be a stored table or a plain selection
+    from one. One row per input row, repeated ids included. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = settings.run_scratch(spark, "token-files")
-    files = write_token_files(docs, folder, path)
-    order = Window.partitionBy("file").orderBy("doc_id")
-    places = docs.select("doc_id", _file_of(files).alias("file")).withColumn("place", F.row_number().over(order))
-    if docs.isEmpty():
-        return docs.select("doc_id", F.lit(0).cast("long").alias("n_tokens"))
+    write_token_files(docs, folder, path)
+    # The id that Spark gives each row has the partition in its upper bits and the row's place in the lower 33.
+    row = F.monotonically_increasing_id()
+    places = docs.select("doc_id", row.alias("row")).select(
+        "doc_id", F.shiftright("row", 33).cast("int").alias("file"), F.col("row").bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
     return places.join(find_documents(spark, folder), ["file", "place"]).select("doc_id", "n_tokens")
 
 

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-WORDS_HELD = 400_000
+WORDS_HELD = 300_000
+HELD = 2 << 20  # bytes of text whose words are looked up together
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -27,15 +28,25 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, dtype: str) -> list[bytes]:
         """The ids of each text (binary, null for empty), packed as numbers of ``dtype``."""
-        words = [(text or b"").split() for text in texts.to_pylist()]
+        found: list[bytes] = []
+        held: list[list[bytes]] = []
+        size = 0
+        for text in texts:
+            text = text.as_py() or b""
+            held.append(text.split())
+            size += len(text)
+            if size > HELD:
+                found += self._look_up(held, dtype)
+                held, size = [], 0
+        return found + self._look_up(held, dtype)
+
+    def _look_up(self, texts: list[list[bytes]], dtype: str) -> list[bytes]:
         if len(self.known) > WORDS_HELD:
             self.known = {}
-        new = [w for w in set().union(*words) if w not in self.known]
-        for at in range(0, len(new), 50_000):
-            part = new[at:at + 50_000]
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype=dtype).tobytes()) for w, e in zip(part, found))
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        new = [w for w in set().union(*texts) if w not in self.known]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, dtype=dtype).tobytes()) for w, e in zip(new, found))
+        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
 
 @lru_cache(maxsize=2)
