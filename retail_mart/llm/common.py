@@ -31,6 +31,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A stored table as one side of a join: sent to all tasks if it has at most ``rows`` rows, else left to the planner."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``kept``, each id once; a missing id is an id too.
 

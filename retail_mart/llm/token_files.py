@@ -31,10 +31,10 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end: int = END) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(path, "<u2", True)
+        tokenizer = word_tokenizer(path, "<H", True)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
-                yield pa.record_batch({"ids": pa.array(tokenizer.encode(batch["text"].slice(at, ROWS), "<u2"), pa.binary())})
+                yield pa.record_batch({"ids": pa.array(tokenizer.encode(batch["text"].slice(at, ROWS), "<H"), pa.binary())})
 
     tokens = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "ids binary")
     separator = end.to_bytes(2, "little").decode("latin-1")

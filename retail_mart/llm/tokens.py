@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from struct import Struct
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -17,6 +18,12 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# Words of ASCII and accented Latin letters skip the tokenizer's normaliser and splitter, which take most of its time:
+# in lower case they are in normal form, and this pattern splits them as the tokenizer's own does.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
 class WordTokenizer:
     """Token ids of whole texts; each distinct word is given to the tokenizer once and then looked up."""
 
@@ -24,10 +31,21 @@ class WordTokenizer:
         """``plain``: the strings of special tokens, where a text has them, are ordinary text."""
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
+        self.model = self.tokenizer.model
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = [c for c in map(chr, range(0x21, 0x100)) if PLAIN.fullmatch(c)]
+        self.bytes_of = {ord(c): "".join(part for part, _ in split(c)) for c in letters}
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array, dtype: str) -> list[bytes]:
-        """The ids of each text (binary, null for empty), packed as numbers of ``dtype``."""
+    def ids(self, word: str) -> list[int]:
+        """Ids of one word, as the tokenizer gives them."""
+        if PLAIN.fullmatch(word) and "<|" not in word:
+            parts = PARTS.findall(word.lower())
+            return [token.id for part in parts for token in self.model.tokenize(part.translate(self.bytes_of))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def encode(self, texts: pa.Array, form: str) -> list[bytes]:
+        """The ids of each text (binary, null for empty), packed as numbers of a ``struct`` format."""
         found: list[bytes] = []
         held: list[list[bytes]] = []
         size = 0
@@ -36,21 +54,22 @@ class WordTokenizer:
             held.append(text.split())
             size += len(text)
             if size > HELD:
-                found += self._look_up(held, dtype)
+                found += self._look_up(held, form)
                 held, size = [], 0
-        return found + self._look_up(held, dtype)
+        return found + self._look_up(held, form)
 
-    def _look_up(self, texts: list[list[bytes]], dtype: str) -> list[bytes]:
+    def _look_up(self, texts: list[list[bytes]], form: str) -> list[bytes]:
         if len(self.known) > WORDS_HELD:
             self.known = {}
-        new = [w for w in set().union(*texts) if w not in self.known]
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype=dtype).tobytes()) for w, e in zip(new, found))
+        pack = Struct(form)
+        for word in set().union(*texts):
+            if word not in self.known:
+                self.known[word] = b"".join(map(pack.pack, self.ids(word.decode("utf-8", "replace"))))
         return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str, dtype: str, plain: bool) -> WordTokenizer:
+def word_tokenizer(path: str, form: str, plain: bool) -> WordTokenizer:
     """One per Python worker and use, so that the words it knows serve later tasks too."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path, plain)
