@@ -196,7 +196,7 @@ def late_events_report(spark, root, block_rows: int = 1_000_000) -> DataFrame:
 
 
 # A substring of the form non-space '@' non-space '.' non-space, and a whole (trimmed) dotted quad.
-EMAIL_PATTERN = r"[^\s]+@[^\s]+\.[^\s]+"
+EMAIL_PATTERN = r"\S@\S+\.\S"
 IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 
 

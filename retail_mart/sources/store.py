@@ -103,10 +103,14 @@ def write_table(
     spark = df.sparkSession
     _prepare(spark)
     version = f"{path.rstrip('/')}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    writer = layout(df, partition_date, cluster_by).write.mode("errorifexists")
+    rows = layout(df, partition_date, cluster_by)
+    writer = rows.write.mode("errorifexists")
     if partition_date:
         writer = writer.partitionBy(PARTITION_DATE)
     writer.parquet(version)
+    if partition_date and not any(n.startswith(PARTITION_DATE) for n in list_children(spark, version)):
+        # No rows, so no partition and no file: one empty file keeps the columns readable.
+        spark.createDataFrame([], rows.schema).write.mode("append").parquet(version)
     return version
 
 
