@@ -22,7 +22,7 @@ from retail_mart.llm.common import read_table, store
 from retail_mart.llm.quality import remainder
 
 PRIOR = 500.0  # how many times a word must have been seen for its own pairs to weigh as much as single words
-BLOCK = 16 << 20
+BLOCK = 6 << 20  # bytes of text that a task counts or scores at once
 END = b"\n"  # no word has a line feed
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
