@@ -27,23 +27,25 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """Polynomial hash of the words at every position, as a rolling hash has it; a short text has one gram."""
+    """Polynomial hash of the words at every position, as a rolling hash has it; a short text has one gram.
+
+    Hashes of two words give those of four, and these those of all ``GRAM`` (five) words.
+    """
+    square = BASE * BASE % PRIME
     codes = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(PRIME - 1)) + 1)
+    padded = F.concat(codes, F.array_repeat(F.lit(0).cast("long"), GRAM - 1))
 
-    def at(all_codes: Column) -> Callable[[Column, Column], Column]:
-        def one(code: Column, i: Column) -> Column:
-            value = code
-            for step in range(1, GRAM):
-                value = (value * BASE + F.coalesce(F.get(all_codes, i + step), F.lit(0))) % PRIME
-            return value * PLACES + (PLACES - 1 - i)
-        return one
+    def fives(one: Column) -> Column:
+        twos = F.transform(one, lambda x, i: (x * BASE + F.get(one, i + 1)) % PRIME)
+        return _let(twos, lambda two: F.transform(two, lambda x, i: (
+            (x * square + F.get(two, i + 2)) % PRIME * BASE + F.get(one, i + 4)) % PRIME * PLACES + (PLACES - 1 - i)))
 
-    return _let(codes, lambda c: F.slice(F.transform(c, at(c)), 1, F.greatest(F.size(c) - GRAM + 1, F.lit(1))))
+    return F.slice(_let(padded, fives), 1, F.greatest(F.size(words) - GRAM + 1, F.least(F.size(words), F.lit(1))))
 
 
 def chosen_grams(text: Column) -> Column:
     """Chosen hashes with their positions, each packed into one number, in order of position; none if no words."""
-    words = F.filter(F.split(F.lower(text), BLANKS), lambda w: w != "")
+    split = F.filter(F.split(F.lower(text), BLANKS), lambda w: w != "")
 
     def smallest(grams: Column, width: int = 1) -> Column:
         """The least of ``WINDOW`` values from each on, by doubling the width."""
@@ -54,7 +56,7 @@ def chosen_grams(text: Column) -> Column:
     def windows(grams: Column) -> Column:
         return F.slice(smallest(grams), 1, F.greatest(F.size(grams) - WINDOW + 1, F.lit(1)))
 
-    return F.array_distinct(_let(_grams(words), windows))
+    return F.array_distinct(_let(_let(split, _grams), windows))
 
 
 def gram_hashes(chosen: Column) -> Column:
