@@ -10,6 +10,7 @@ from retail_mart import settings
 # White space between words: blank, tab, line feed, vertical tab, form feed, carriage return. These are
 # also the bytes at which ``bytes.split()`` splits, so Python and SQL stages see the same words.
 BLANKS = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_mart import settings
-from retail_mart.llm.common import BLANKS, read_table, store, text_or_empty
+from retail_mart.llm.common import WORD, read_table, small_side, store, text_or_empty
 
 MOST = 2  # copies of a document, and so times its source's size
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -27,9 +27,7 @@ BINS = 4096
 
 def word_count(text: Column) -> Column:
     """Number of words between white space."""
-    trimmed = F.regexp_replace(F.regexp_replace(text, BLANKS, " "), "^ | $", "")
-    return F.when(trimmed == "", F.lit(0)).otherwise(
-        F.char_length(trimmed) - F.char_length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).cast("long")
+    return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -102,10 +100,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     targets = source_targets(sizes).checkpoint()
     duals = _duals(histogram, targets.where("source_size > 0"))
     known = (targets.join(duals.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
-             .drop("of").withColumnRenamed("source", "of"))
+             .drop("of").withColumnRenamed("source", "of").checkpoint())
     rate = F.least(F.exp(F.least(F.col("dual") * F.col("size") / F.col("unit"), F.lit(1.0))), F.lit(float(MOST)))
     full = F.col("target") >= F.col("source_size") * float(MOST)
-    rated = (sized.join(known, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    rated = (sized.join(small_side(known), F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("rate", F.when(F.col("size") == 0, F.lit(1.0)).when(full, F.lit(float(MOST))).otherwise(rate)))
     chance = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     part = F.col("rate") - F.floor("rate")
@@ -113,7 +111,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     turn = F.when(part > 0, chance / (chance + part))
     rated = store(rated.withColumn("turn", turn), "rates")
     last = _last_turn(rated)
-    joined = rated.join(last.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
+    joined = rated.join(small_side(last.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")), "left")
     copies = (F.floor("rate") + F.when(F.col("turn") < F.col("until"), 1).otherwise(0)).cast("int")
     return joined.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"),
                          "rate", copies.alias("copies"), "source")
