@@ -11,24 +11,31 @@ the newest version that carries the marker, so:
 Superseded versions are left in place (point-in-time reads stay possible); retention is the
 operator's choice. Timestamps are written as ``TIMESTAMP_MICROS`` so Parquet filters can use them.
 
-Tables that are updated in place by key (merges, upserts, per-day backfills) instead live in a
-partitioned folder whose partitions are replaced one by one with Spark's dynamic partition
-overwrite; see ``replace_partitions``.
+Tables that are updated by key (merges, upserts) store only changed partitions anew. A small stored
+table beside them lists the partition folders in use, so a merge shows at once or not at all; see
+``merge_by_key``. Per-day backfills replace single partitions of a plain folder; see ``replace_partitions``.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retail_mart.functions.dates import utc_date
+from retail_mart.settings import ensure_checkpoint_dir
 
 SUCCESS_MARKER = "_SUCCESS"
 PARTITION_DATE = "created_date"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a missing partition value
+FILES_PER_PARTITION = 16  # tasks that share the rows of one partition in a merge
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -142,8 +149,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write ``df`` into a partitioned folder, replacing only the partitions present in ``df``.
 
-    The caller must not be reading ``path`` in the plan of ``df``: materialise first (see
-    ``merge_by_key``) so the overwrite never consumes its own input.
+    The caller must not be reading ``path`` in the plan of ``df``, or the overwrite would consume its own input.
     """
     spark = df.sparkSession
     _prepare(spark)
@@ -151,6 +157,34 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
 
 
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """Rows equal in ``columns``; missing values are equal to each other."""
+    return reduce(and_, (left[c].eqNullSafe(right[c]) for c in columns))
+
+
+def _parts(spark: SparkSession, path: str) -> tuple[StructType, list[str]] | None:
+    """Columns and partition folders of a keyed table; ``None`` before its first merge is complete."""
+    version = current_version(spark, f"{path}/parts")
+    if version is None:
+        return None
+    # One row per partition and one without a folder, which holds the columns of an empty table.
+    rows = spark.read.parquet(version).collect()
+    return StructType.fromJson(json.loads(rows[0]["columns"])), [r["folder"] for r in rows if r["folder"]]
+
+
+def _read_parts(spark: SparkSession, path: str, columns: StructType, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], columns)
+    found = spark.read.schema(columns).option("basePath", f"{path}/rows").parquet(*(f"{path}/rows/{f}" for f in folders))
+    return found.select(*columns.fieldNames())
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of a table that ``merge_by_key`` maintains; ``None`` before its first merge is complete."""
+    parts = _parts(spark, path)
+    return parts and _read_parts(spark, path, *parts)
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
@@ -162,41 +196,35 @@ def merge_by_key(
 ) -> int:
     """Upsert ``updates`` into the keyed table at ``path``; optionally delete the keys in ``deletes``.
 
-    ``partition_expr`` maps a row to its partition and must depend only on values that never change
-    for a key. Only partitions that actually change are rewritten: a row equal to the stored one, or
-    a repeated merge, rewrites nothing. Returns the number of partitions rewritten.
+    ``updates`` has each key once. ``partition_expr`` maps a row to its partition, a date or whole number. If a
+    key's partition changes, its old row goes. Only partitions with a changed row are stored anew, in a new
+    folder; listing that folder is the last step, so a merge that stops halfway leaves the table as it
+    was. Merging the same rows again stores nothing. Returns the number of partitions changed.
     """
-    updates = updates.withColumn(partition_col, partition_expr)
-    columns = updates.columns
-    if not path_exists(spark, path):
-        _prepare(spark)
-        updates.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return -1
-    current = spark.read.parquet(path).select(*columns)
-    # Partition values are few (months, hash buckets), so listing them on the driver stays small.
-    update_parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    in_scope = current.where(F.col(partition_col).isin(update_parts))
-    # New or changed rows: no stored row is equal to them in every column (NULLs compare equal).
-    same = [updates[c].eqNullSafe(in_scope[c]) for c in columns]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    touched = updates.join(in_scope, cond, "left_anti").select(partition_col)
+    ensure_checkpoint_dir(spark)
+    _prepare(spark)
+    # Computed once; the steps below read it several times.
+    updates = updates.withColumn(partition_col, partition_expr).checkpoint()
+    columns, folders = _parts(spark, path) or (updates.schema, [])
+    current = _read_parts(spark, path, columns, folders)
+    changed = updates.join(current, _same(updates, current, updates.columns), "left_anti").checkpoint()
+    leaving = changed.select(*keys)
     if deletes is not None:
-        gone = current.join(deletes.select(*keys).distinct(), list(keys), "left_semi")
-        touched = touched.unionByName(gone.select(partition_col))
-    parts = [r[0] for r in touched.distinct().collect()]
-    if not parts:
+        leaving = leaving.unionByName(deletes.select(*keys))
+    leaving = leaving.distinct().checkpoint()
+    stale = current.join(leaving, _same(current, leaving, keys), "left_semi")
+    # Partitions are few (months, hash buckets), so their names fit the driver.
+    name = F.concat(F.lit(f"{partition_col}="), F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PARTITION)))
+    names = {r[0] for r in changed.select(name).union(stale.select(name)).distinct().collect()}
+    if not names and folders:
         return 0
-    in_parts = F.col(partition_col).isin(parts)
-    old = current.where(in_parts).join(updates.select(*keys), list(keys), "left_anti")
-    if deletes is not None:
-        old = old.join(deletes.select(*keys), list(keys), "left_anti")
-    merged = old.unionByName(updates.where(in_parts))
-    # Materialise in the shared checkpoint folder: the overwrite below must not read its own target.
-    from retail_mart.settings import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, [partition_col])
-    return len(parts)
+    old = _read_parts(spark, path, columns, [f for f in folders if f.split("/")[1] in names])
+    merged = old.join(leaving, _same(old, leaving, keys), "left_anti").unionByName(changed)
+    folder = f"merge={uuid.uuid4().hex}"
+    merged.repartition(partition_col, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION))).write.partitionBy(
+        partition_col).parquet(f"{path}/rows/{folder}")
+    written = [n for n in list_children(spark, f"{path}/rows/{folder}") if n.startswith(f"{partition_col}=")]
+    in_use = [f for f in folders if f.split("/")[1] not in names] + [f"{folder}/{n}" for n in written]
+    listing = [(f, updates.schema.json()) for f in (None, *in_use)]
+    write_table(spark.createDataFrame(listing, "folder string, columns string").coalesce(1), f"{path}/parts")
+    return len(names)

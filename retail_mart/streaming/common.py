@@ -12,7 +12,7 @@ from retail_mart.sources.tables import SOURCE_FILES
 
 # Layout version of stream checkpoints and keyed state tables. A change to a stream's state schema
 # or output layout bumps it, so a new build starts fresh state instead of resuming incompatible state.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def stream_source(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retail_mart.functions.dates import utc_date, utc_hour
 from retail_mart.operators.staging import stg_events
 from retail_mart.plans.clickstream import dedup_events, summarise_sessions
-from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, as_utc
+from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, as_utc, ensure_checkpoint_dir
 from retail_mart.sources import store
 from retail_mart.sources.tables import EVENTS_SCHEMA
 from retail_mart.streaming.common import run_available, state_root, stream_source
@@ -122,95 +122,38 @@ def stream_event_counts_hourly(spark: SparkSession, root: str, warehouse: str |
         tail.select("window_start", "event_type", "events", "sessions", "signed_in_events"))
 
 
-SESSION_STATE = (
-    "customer_id long, started_at timestamp, ended_at timestamp, first_at timestamp, first_id long, "
-    "traffic_source string, browser string, converted boolean, carted boolean, "
-    "event_ids array<long>, uris array<string>"
-)
-SESSION_ROW = (
-    "session_id string, customer_id long, started_at timestamp, ended_at timestamp, events long, "
-    "pages long, traffic_source string, browser string, converted boolean, carted boolean"
-)
-
-
-def _fold_session(key, batches, state):
-    """Fold a session's new events into its state and emit its current summary.
-
-    The state holds the session's running aggregates plus its distinct event ids and pages, which
-    are bounded by the length of one visit. When the watermark passes the session's last event plus
-    the lateness allowance, no event can still join it and its state is dropped. A visit has a
-    handful of events, so they are folded with a plain loop rather than per-group pandas operations.
-    """
-    import pandas as pd
-
-    (session_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        (cust, start, end, first_at, first_id, source, browser, converted, carted, ids, uris) = state.get
-        ids, uris = set(ids), set(uris)
-    else:
-        cust = start = end = first_at = first_id = source = browser = None
-        converted = carted = False
-        ids, uris = set(), set()
-    for pdf in batches:
-        cols = ("event_id", "event_at", "customer_id", "uri", "event_type", "traffic_source", "browser")
-        for event_id, at, customer, uri, kind, src, brw in zip(*(pdf[c].tolist() for c in cols)):
-            if event_id is None or event_id != event_id or int(event_id) in ids:
-                continue
-            event_id = int(event_id)
-            ids.add(event_id)
-            if uri is not None:
-                uris.add(uri)
-            if customer is not None and customer == customer:
-                cust = int(customer) if cust is None else min(cust, int(customer))
-            at = pd.Timestamp(at)
-            start = at if start is None else min(pd.Timestamp(start), at)
-            end = at if end is None else max(pd.Timestamp(end), at)
-            if first_at is None or (at, event_id) < (pd.Timestamp(first_at), first_id):
-                first_at, first_id, source, browser = at, event_id, src, brw
-            converted = converted or kind == "purchase"
-            carted = carted or kind == "cart"
-    state.update((cust, start, end, first_at, first_id, source, browser, converted, carted,
-                  sorted(ids), sorted(uris)))
-    state.setTimeoutTimestamp(int(pd.Timestamp(end).timestamp() * 1000))
-    yield pd.DataFrame([{
-        "session_id": session_id, "customer_id": cust, "started_at": start, "ended_at": end,
-        "events": len(ids), "pages": len(uris), "traffic_source": source, "browser": browser,
-        "converted": converted, "carted": carted,
-    }])
-
-
 def stream_session_summary(spark: SparkSession, root: str, warehouse: str | None = None,
-                           cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, buckets: int = 64,
-                           lateness: str = "3 days") -> DataFrame:
+                           cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, buckets: int = 64) -> DataFrame:
     """Keep per-session summaries current as staged events arrive, upserting by session.
 
-    A stateful operator keyed by session (``applyInPandasWithState``) folds each micro-batch's
-    events into the session's running summary; the watermark of ``lateness`` lets it drop a
-    session's state once no event can still join it, so state stays bounded by the sessions active
-    within the allowance. Each micro-batch's updated sessions are merged into the stored table by
-    ``session_id`` (partitioned by a hash bucket of the id); a batch replayed after a restart yields
-    the same rows, so the merge changes nothing twice.
+    Each micro-batch names the sessions that got events. They are summarised anew from all their staged events,
+    found in the days between their first and last known event, and merged into the stored table by
+    ``session_id`` (partitioned by a hash bucket of the id). So the result depends neither on how
+    events fall into batches nor on their order, and a batch replayed after a restart changes nothing.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     base = state_root(spark, root, warehouse)
     staged_table = _staged_table(spark, root, warehouse, cutoff, as_of)
     summary_table = f"{base}/session_summary"
     bucket = F.pmod(F.xxhash64("session_id"), F.lit(buckets)).cast("int")
-    updates = (_staged_as_stream(spark, staged_table)
-               .withWatermark("event_at", lateness)
-               .groupBy("session_id")
-               .applyInPandasWithState(_fold_session, SESSION_ROW, SESSION_STATE, "update",
-                                       GroupStateTimeout.EventTimeTimeout))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.merge_by_key(spark, summary_table, batch, ["session_id"], "bucket", bucket)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(upsert)
-    run_available(writer, f"{base}/_checkpoints/session_summary")
-    if not store.path_exists(spark, summary_table):
+        spans = batch.groupBy(F.col("session_id").alias("touched")).agg(
+            F.min("event_at").alias("first"), F.max("event_at").alias("last")).checkpoint()
+        stored = store.read_keyed(spark, summary_table)
+        known = spans.select("first", "last")
+        if stored is not None:
+            known = known.union(stored.join(spans, F.col("session_id").eqNullSafe(F.col("touched")), "left_semi")
+                                .select("started_at", "ended_at"))
+        first, last = known.agg(utc_date(F.min("first")), utc_date(F.max("last"))).first()
+        if first is None:
+            return
+        events = (spark.read.parquet(staged_table).where(F.col(store.PARTITION_DATE).between(F.lit(first), F.lit(last)))
+                  .join(spans, F.col("session_id").eqNullSafe(F.col("touched")), "left_semi").select(*STAGED_COLUMNS))
+        store.merge_by_key(spark, summary_table, summarise_sessions(dedup_events(events)), ["session_id"], "bucket", bucket)
+
+    ensure_checkpoint_dir(spark)
+    run_available(_staged_as_stream(spark, staged_table).writeStream.foreachBatch(upsert), f"{base}/_checkpoints/session_summary")
+    summaries = store.read_keyed(spark, summary_table)
+    if summaries is None:
         return summarise_sessions(spark.read.parquet(staged_table).select(*STAGED_COLUMNS).limit(0))
-    return spark.read.parquet(summary_table).drop("bucket")
+    return summaries.drop("bucket")

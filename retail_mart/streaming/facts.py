@@ -21,12 +21,11 @@ from retail_mart.streaming.common import run_available, state_root, stream_sourc
 FIRST_AS_OF = as_utc("2025-07-01T00:00:00")
 
 
-def fact_stream(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Fact rows for order lines as they arrive (lines without a staged parent order drop out)."""
+def fact_of_lines(spark: SparkSession, root: str, lines: DataFrame, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fact rows of the given source order lines (lines without a staged parent order drop out)."""
     orders_src = read_source(spark, root, "orders")
     order_slice = slicing.slice_since(orders_src, "created_at", cutoff)
-    lines = slicing.slice_by_parent(stream_source(spark, root, "order_items", ORDER_ITEMS_SCHEMA),
-                                    order_slice, "order_id")
+    lines = slicing.slice_by_parent(lines, order_slice, "order_id")
     staged_lines = staging.stg_order_items(lines, as_of)
     stock = staging.stg_inventory_items(
         slicing.slice_since(read_source(spark, root, "inventory_items"), "created_at", cutoff))
@@ -34,8 +33,19 @@ def fact_stream(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, as_of=DEF
     return facts.fct_order_items(facts.cost_items(staged_lines, stock), orders)
 
 
+def fact_stream(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fact rows for order lines as they arrive."""
+    return fact_of_lines(spark, root, stream_source(spark, root, "order_items", ORDER_ITEMS_SCHEMA), cutoff, as_of)
+
+
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """Of each line id the version that arrived last: in the newest file, there the last row."""
+    columns = [c for c in lines.columns if c != "arrived"]
+    newest = lines.groupBy("id").agg(F.max_by(F.struct(*columns), "arrived").alias("line"))
+    return newest.select("line.*")
+
+
 def _month_bucket() -> F.Column:
-    # A line's order date never changes, so its month is a stable partition for keyed merges.
     return month_start(F.col("order_date"))
 
 
@@ -50,14 +60,17 @@ def stream_fact_upsert(spark: SparkSession, root: str, warehouse: str | None = N
     table = f"{base}/fct_order_items_upserted"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.dropDuplicates(["order_item_id"])
+        latest = collapse_repeats(fact_of_lines(spark, root, latest_lines(batch), cutoff, as_of))
         store.merge_by_key(spark, table, latest, ["order_item_id"], "order_month", _month_bucket())
 
-    writer = fact_stream(spark, root, cutoff, as_of).writeStream.foreachBatch(upsert)
+    arrived = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    lines = stream_source(spark, root, "order_items", ORDER_ITEMS_SCHEMA).select("*", arrived.alias("arrived"))
+    writer = lines.writeStream.foreachBatch(upsert)
     run_available(writer, f"{base}/_checkpoints/fct_order_items_upserted")
-    if not store.path_exists(spark, table):
+    stored = store.read_keyed(spark, table)
+    if stored is None:
         return mdl.fact(spark, root, cutoff, as_of).limit(0)
-    return spark.read.parquet(table).select(*facts.FACT_COLUMNS)
+    return stored.select(*facts.FACT_COLUMNS)
 
 
 def stream_revenue_daily(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -85,10 +98,11 @@ def stream_revenue_daily(spark: SparkSession, root: str, warehouse: str | None =
     writer = daily.writeStream.outputMode("update").foreachBatch(upsert)
     run_available(writer, f"{base}/_checkpoints/revenue_daily")
     cols = ["day", "items_sold", "gross_revenue", "gross_profit", "returned_items"]
-    if not store.path_exists(spark, table):
+    stored = store.read_keyed(spark, table)
+    if stored is None:
         return spark.createDataFrame([], "day date, items_sold bigint, gross_revenue double, "
                                          "gross_profit double, returned_items bigint")
-    return spark.read.parquet(table).select(*cols)
+    return stored.select(*cols)
 
 
 def collapse_repeats(fact: DataFrame) -> DataFrame:
@@ -108,10 +122,11 @@ def incremental_fact_merge(spark: SparkSession, root: str, warehouse: str | None
     base = f"{warehouse or warehouse_root(spark)}/incremental"
     table = f"{state_root(spark, root, base)}/fct_order_items"
     first = collapse_repeats(mdl.fact(spark, root, cutoff, first_as_of))
-    if not store.path_exists(spark, table):
+    if store.read_keyed(spark, table) is None:
         store.merge_by_key(spark, table, first, ["order_item_id"], "order_month", _month_bucket())
     later = collapse_repeats(mdl.fact(spark, root, cutoff, as_of))
-    current = spark.read.parquet(table).select("order_item_id")
+    later = later.checkpoint()
+    current = store.read_keyed(spark, table).select("order_item_id")
     gone = current.join(later.select("order_item_id"), "order_item_id", "left_anti")
     store.merge_by_key(spark, table, later, ["order_item_id"], "order_month", _month_bucket(), deletes=gone)
-    return spark.read.parquet(table).select(*facts.FACT_COLUMNS)
+    return store.read_keyed(spark, table).select(*facts.FACT_COLUMNS)
