@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,24 +22,40 @@ from retail_mart.llm.tokens import tokenizer_path, word_tokenizer
 END = 49407  # the tokenizer's <|endoftext|>, which no text yields
 BLOCK = 1 << 18
 ROWS = 1000
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+FILE = r"part-(\d+)[^/]*$"
 
 
 def write_token_files(docs: DataFrame, folder: str, path: str, end: int = END) -> None:
-    """Write the texts as flat files of little-endian 16-bit ids into the new ``folder``, one for each partition of ``docs``.
+    """Write the texts as flat files of little-endian 16-bit ids below the new ``folder``, one for each partition of ``docs``.
 
     Spark's text writer puts the end id, as its line separator, after each document. A missing or empty text is an end
-    id alone.
+    id alone. The same task writes the texts to ``content=tokens`` and, under the same file number, each document's place
+    and ``doc_id`` to ``content=names``, so both have one order, however the input is split or a task repeated.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(path, "<H", True)
+        tokenizer, place = word_tokenizer(path, "<H", True), 0
         for batch in batches:
             for at in range(0, len(batch), ROWS):
-                yield pa.record_batch({"ids": pa.array(tokenizer.encode(batch["text"].slice(at, ROWS), "<H"), pa.binary())})
+                rows = batch.slice(at, ROWS)
+                places = pa.array(range(place, place + len(rows))).cast(pa.string())
+                place += len(rows)
+                names = pc.binary_join_element_wise(places, rows["doc_id"].cast(pa.string()), " ", null_handling="skip")
+                for content, lines in (("tokens", pa.array(tokenizer.encode(rows["text"], "<H"), pa.binary())), ("names", names.cast(pa.binary()))):
+                    yield pa.record_batch({"content": pa.array([content] * len(rows)), "line": lines})
 
-    tokens = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "ids binary")
+    spark = docs.sparkSession
+    lines = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text")).mapInArrow(run, "content string, line binary")
     separator = end.to_bytes(2, "little").decode("latin-1")
-    tokens.select(F.col("ids").cast("string")).write.option("encoding", "ISO-8859-1").option("lineSep", separator).text(folder)
+    # With a writer open for each folder, Spark leaves the rows in their order; else it would sort them by folder.
+    before = spark.conf.get(WRITERS)
+    spark.conf.set(WRITERS, "2")
+    try:
+        (lines.select("content", F.col("line").cast("string")).write.partitionBy("content").option("maxRecordsPerFile", 0)
+         .option("encoding", "ISO-8859-1").option("lineSep", separator).text(folder))
+    finally:
+        spark.conf.set(WRITERS, before)
 
 
 def find_documents(spark: SparkSession, folder: str, end: int = END, block: int = BLOCK) -> DataFrame:
@@ -52,8 +69,8 @@ def find_documents(spark: SparkSession, folder: str, end: int = END, block: int
                 yield pa.record_batch({"file": pa.array([file.as_py()] * len(ends), pa.int32()), "block": pa.array(range(len(ends)), pa.int32()),
                                        "ends": pa.array(ends, pa.list_(pa.int64()))})
 
-    contents = spark.read.format("binaryFile").load(folder).select(
-        F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("int").alias("file"), "content")
+    contents = spark.read.format("binaryFile").load(f"{folder}/content=tokens").select(
+        F.regexp_extract("path", FILE, 1).cast("int").alias("file"), "content")
     blocks = contents.mapInArrow(run, "file int, block int, ends array<long>")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.select("file", "ends", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("found"),
@@ -63,20 +80,30 @@ def find_documents(spark: SparkSession, folder: str, end: int = END, block: int
     return one.select("file", (F.col("found") + F.col("k")).alias("place"), (F.col("stop") - before - 1).alias("n_tokens"))
 
 
+def find_names(spark: SparkSession, folder: str, end: int = END) -> DataFrame:
+    """``file``, ``place`` and ``doc_id`` (as text) of all documents in the token files of ``folder``."""
+    lines = spark.read.option("encoding", "ISO-8859-1").option("lineSep", end.to_bytes(2, "little").decode("latin-1")).text(f"{folder}/content=names")
+    parts = F.split("value", " ", 2)
+    return lines.select(F.regexp_extract("_metadata.file_path", FILE, 1).cast("int").alias("file"),
+                        F.get(parts, F.lit(0)).cast("long").alias("place"), F.get(parts, F.lit(1)).alias("doc_id"))
+
+
 def token_counts(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every document, counted in the token files written for them.
 
-    ``docs`` is read twice, for the files and for the ids in their order, so it must be a stored table or a plain selection
-    from one. One row per input row, repeated ids included. An empty table gives an empty result.
+    One row per input row, repeated and missing ids included. An empty table gives an empty result. A document without a
+    count, or a count without a document, is an error.
     """
     spark = docs.sparkSession
+    if docs.isEmpty():
+        return docs.select("doc_id", F.lit(0).cast("long").alias("n_tokens"))
     folder = settings.run_scratch(spark, "token-files")
     write_token_files(docs, folder, path)
-    # The id that Spark gives each row has the partition in its upper bits and the row's place in the lower 33.
-    row = F.monotonically_increasing_id()
-    places = docs.select("doc_id", row.alias("row")).select(
-        "doc_id", F.shiftright("row", 33).cast("int").alias("file"), F.col("row").bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
-    return places.join(find_documents(spark, folder), ["file", "place"]).select("doc_id", "n_tokens")
+    names = find_names(spark, folder).withColumn("named", F.lit(True))
+    both = names.join(find_documents(spark, folder), ["file", "place"], "full")
+    lost = F.raise_error(F.lit("token files and document names do not match")).cast("long")
+    return both.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType),
+                       F.when(F.col("named") & F.col("n_tokens").isNotNull(), F.col("n_tokens")).otherwise(lost).alias("n_tokens"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,6 +133,22 @@ def test_token_counts(docs, nothing):
     assert token_files.token_counts(nothing, tokenizer_path()).count() == 0
 
 
+def test_token_counts_stay_with_their_documents_when_scans_are_split_anew(spark, docs, monkeypatch):
+    tokenizer, write = Tokenizer.from_file(tokenizer_path()), token_files.write_token_files
+    rows = docs.selectExpr("nullif(doc_id, 5) AS doc_id", "text")
+    expected = Counter((None if r[0] == 5 else r[0], len(tokenizer.encode(r[1] or "", add_special_tokens=False).ids)) for r in invented_rows())
+
+    def write_then_split_anew(*args, **more):
+        write(*args, **more)
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if the cluster had lost cores since
+
+    monkeypatch.setattr(token_files, "write_token_files", write_then_split_anew)
+    try:
+        assert Counter(map(tuple, token_files.token_counts(rows, tokenizer_path()).collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_language_model_counts(spark, docs, nothing):
     rows = docs.withColumn("learn", docs["doc_id"] % 3 != 0)
     counts = Counter(w for r in invented_rows() if r[0] % 3 for w in [*(r[1] or "").encode().lower().split(), b"\n"])
