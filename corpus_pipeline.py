@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart.llm import exact_dedup, mixing, packing, quality, simhash
-from retail_mart.llm.common import keep_ids, read_table, store
+from retail_mart.llm.common import keep_rows, read_table, store, with_row_keys
 from retail_mart.llm.tokens import tokenizer_path
 
 
@@ -20,12 +20,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose texts differ in white space at most."""
-    return keep_ids(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    docs = with_row_keys(docs)
+    return keep_rows(docs, exact_dedup.exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    return keep_ids(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    docs = with_row_keys(docs)
+    return keep_rows(docs, simhash.one_of_each_group(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

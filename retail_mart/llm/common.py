@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_mart import settings
@@ -11,6 +11,7 @@ from retail_mart import settings
 # also the bytes at which ``bytes.split()`` splits, so Python and SQL stages see the same words.
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY = "_row_key"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,12 +38,19 @@ def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, each id once; a missing id is an id too.
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``ROW_KEY`` that tells all rows apart, whatever their ids; as it is if it has one.
 
-    Of rows that repeat an id, the one with the longest text stays (then the greatest text).
+    The keys are stored with the rows, so every later read finds the same ones.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = docs.withColumn("_id", key).join(kept.select(key.alias("_id")), "_id", "left_semi")
-    order = Window.partitionBy("_id").orderBy(F.char_length("text").desc(), F.col("text").desc())
-    return rows.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").select(*docs.columns)
+    return docs if ROW_KEY in docs.columns else store(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def row_key(docs: DataFrame) -> list[str]:
+    """The column that operators pass on to their results if ``docs`` has it."""
+    return [ROW_KEY] if ROW_KEY in docs.columns else []
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose row key is in ``kept``."""
+    return docs.join(kept.select(ROW_KEY), ROW_KEY, "left_semi").select(*docs.columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_mart.llm.common import BLANKS, read_table, store, text_or_empty
+from retail_mart.llm.common import BLANKS, read_table, row_key, store, text_or_empty
 
 CROWDED = 1000
 LANES = 64
@@ -23,10 +23,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Returns one row per input row: ``doc_id``, ``keep_id`` (the member with the most code points, then
     the smallest id), ``group_size``, ``kept`` and ``text_sha256`` of the text without white space.
     Missing and blank texts form one group. Of rows that repeat the kept id, one is kept. A missing id
-    sorts before all others. An empty table gives an empty result.
+    sorts before all others. Row keys are passed on. An empty table gives an empty result.
     """
+    key = row_key(docs)
     text = text_or_empty()
-    rows = docs.select("doc_id", F.char_length(text).cast("long").alias("n_chars"),
+    rows = docs.select("doc_id", *key, F.char_length(text).cast("long").alias("n_chars"),
                        F.regexp_replace(text, BLANKS, "").alias("body"))
     # Fewer than CROWDED texts can each hold more than one row in CROWDED, so this list is short.
     counts = rows.groupBy(F.xxhash64("body").alias("key")).count()
@@ -36,7 +37,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     dealt = rows.withColumn("lane", F.coalesce(lane.cast("int"), F.lit(-1))).repartitionByRange("body", "lane")
     order = Window.partitionBy("body", "lane").orderBy(F.col("n_chars").desc(), "doc_id")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = dealt.select("doc_id", "lane", F.row_number().over(order).alias("place"),
+    runs = dealt.select("doc_id", *key, "lane", F.row_number().over(order).alias("place"),
                         F.first(F.struct((-F.col("n_chars")).alias("less"), "doc_id")).over(whole).alias("best"),
                         F.count(F.lit(1)).over(whole).alias("size"), "body")
     runs = runs.withColumn("text_sha256", F.sha2("body", 256)).drop("body")
@@ -49,7 +50,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                 .withColumn("size", F.coalesce("all_size", "size")))
     keep_id = F.col("best.doc_id")
     return runs.select("doc_id", keep_id.alias("keep_id"), F.col("size").alias("group_size"),
-                       ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"), "text_sha256")
+                       ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"), "text_sha256", *key)
 
 
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_mart import settings
-from retail_mart.llm.common import WORD, read_table, small_side, store, text_or_empty
+from retail_mart.llm.common import ROW_KEY, WORD, read_table, row_key, small_side, store, text_or_empty, with_row_keys
 
 MOST = 2  # copies of a document, and so times its source's size
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -91,10 +91,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words wanted of the source), ``taken``
     (``copies`` times ``size``), ``rate`` and ``copies`` (0 to ``MOST``). Documents without words are taken
     once. The missing source is a source. Equal input gives equal output; repeated ids are decided alike
-    only if their sizes are equal. An empty table gives an empty result.
+    only if their sizes are equal. Row keys are passed on. An empty table gives an empty result.
     """
+    key = row_key(docs)
     settings.ensure_checkpoint_dir(docs.sparkSession)
-    sized = store(docs.select("doc_id", "source", word_count(text_or_empty()).alias("size")), "sizes")
+    sized = store(docs.select("doc_id", *key, "source", word_count(text_or_empty()).alias("size")), "sizes")
     histogram = sized.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")).checkpoint()
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes).checkpoint()
@@ -114,7 +115,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     joined = rated.join(small_side(last.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")), "left")
     copies = (F.floor("rate") + F.when(F.col("turn") < F.col("until"), 1).otherwise(0)).cast("int")
     return joined.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"),
-                         "rate", copies.alias("copies"), "source")
+                         "rate", copies.alias("copies"), "source", *key)
 
 
 def _last_turn(rated: DataFrame) -> DataFrame:
@@ -145,11 +146,13 @@ def _last_turn(rated: DataFrame) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as many times as ``mix_documents`` takes it, with the columns of ``docs``."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    copies = mix_documents(docs).groupBy(key.alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.withColumn("_id", key).join(copies, "_id")
-    return taken.withColumn("_turn", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
+    """The mix itself: every document as many times as ``mix_documents`` takes it, with the columns of ``docs``.
+
+    Row keys are left out, as copies would share them.
+    """
+    keyed = with_row_keys(docs)
+    taken = keyed.join(mix_documents(keyed).select(ROW_KEY, F.col("copies").alias("_copies")), ROW_KEY)
+    return taken.withColumn("_turn", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).drop(ROW_KEY, "_copies", "_turn")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

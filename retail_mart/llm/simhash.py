@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from retail_mart.llm.common import read_table, store
+from retail_mart.llm.common import ROW_KEY, read_table, row_key, store, text_or_empty
 from retail_mart.llm.components import connected_components
 
 SHINGLE = 4
@@ -46,15 +46,16 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``code``, the fingerprint as a signed 64-bit number, of every whole text."""
+    """``doc_id`` and ``code``, the fingerprint as a signed 64-bit number, of every whole text. Row keys are passed on."""
+    key = row_key(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.array([fingerprint(x.as_py(), shingle) for x in batch["text"]], dtype=np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "code": codes.view(np.int64)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "code": codes.view(np.int64), **{c: batch[c] for c in key}})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, code long")
+    texts = docs.select(F.col("doc_id").cast("long"), *key, F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(run, ", ".join(f"{c} long" for c in ("doc_id", "code", *key)))
 
 
 def bit_planes(codes: np.ndarray) -> np.ndarray:
@@ -169,6 +170,17 @@ def links_within(codes: DataFrame, radius: int = RADIUS, agree: int = AGREE) ->
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """The fingerprints with ``group``, which tells groups of near-duplicates apart, and ``component_id``, the group's smallest id."""
+    coded = store(fingerprints(docs, shingle), "fingerprints")
+    codes = store(coded.groupBy("code").agg(F.min("doc_id").alias("least")), "codes")
+    found = connected_components(links_within(codes.select("code"), radius))
+    # The smallest code of a component has no row there; it stands for itself.
+    groups = codes.join(found.withColumnRenamed("node", "code"), "code", "left").withColumn("group", F.coalesce("component", "code"))
+    least = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    return coded.join(groups.select("code", "group").join(least, "group"), "code")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
@@ -176,14 +188,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     ``doc_id`` reachable over links, the document's own included. One row per input row. Texts
     without words have fingerprint zero and are linked like any others; a missing id is never the smallest unless alone.
     """
-    coded = store(fingerprints(docs, shingle), "fingerprints")
-    codes = store(coded.groupBy("code").agg(F.min("doc_id").alias("least")), "codes")
-    found = connected_components(links_within(codes.select("code"), radius))
-    # The smallest code of a component has no row there; it stands for itself.
-    groups = codes.join(found.withColumnRenamed("node", "code"), "code", "left").withColumn("group", F.coalesce("component", "code"))
-    least = groups.groupBy("group").agg(F.min("least").alias("component_id"))
-    labels = groups.select("code", "group").join(least, "group").select("code", "component_id")
-    return coded.join(labels, "code").select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle, radius).select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """Row keys of the documents to keep: of each group of near-duplicates the one with the smallest id.
+
+    Of rows in a group that repeat this id, the one with the longest text stays. ``docs`` must have row keys.
+    """
+    first = _grouped(docs).where("doc_id <=> component_id").select(ROW_KEY, "group")
+    text = text_or_empty()
+    order = docs.select(ROW_KEY, F.struct((-F.char_length(text)).alias("less"), F.xxhash64(text).alias("hash"), ROW_KEY).alias("best"))
+    return first.join(order, ROW_KEY).groupBy("group").agg(F.min("best").alias("best")).select(f"best.{ROW_KEY}")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from retail_mart.llm import (exact_dedup, language_model, mixing, packing, quality, repeated_passages, simhash, token_files,
                              url_filter, winnowing)
 from retail_mart.llm.components import connected_components
@@ -106,6 +107,26 @@ def test_mix_reaches_targets(docs, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_dedup_keeps_different_texts_that_share_an_id_or_have_none(spark, stage):
+    # Texts made up for the test: random words.
+    rng = random.Random(11)
+    a, b, c, d, e, f = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) for n in (90, 40, 70, 60, 50, 80))
+    rows = [(3, a), (7, a), (7, b), (None, c), (None, d), (None, c), (9, e), (9, f), (9, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once = stage(spark, docs, "")
+    expected = Counter([(3, a), (7, b), (None, c), (None, d), (9, e), (9, f)])
+    assert Counter((r.doc_id, r.text) for r in once.collect()) == expected
+    assert Counter((r.doc_id, r.text) for r in stage(spark, once, "").collect()) == expected
+
+
+def test_mix_repeats_each_row_by_its_own_copies(docs):
+    unnamed = docs.selectExpr("nullif(doc_id, doc_id) AS doc_id", "text", "source")
+    mixed = mixing.repeat_documents(unnamed)
+    assert mixed.columns == unnamed.columns
+    assert sum(len((r.text or "").encode().split()) for r in mixed.collect()) == sum(r.taken for r in mixing.mix_documents(unnamed).collect())
+
+
 def test_packing_round_trip(docs, nothing):
     tokenizer, expected = Tokenizer.from_file(tokenizer_path()), Counter()
     for r in invented_rows():
