@@ -43,9 +43,22 @@ def _decide(rules: Sequence[tuple[str, str]], at: Column, below: Column) -> tupl
     return rule, verdict
 
 
+def tidy_address(url: Column) -> Column:
+    """The same address with scheme and host in lower case and without ``.`` and ``..`` among its folders."""
+    head = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*", 0)
+    below = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
+    rest = F.substr(url, F.char_length(head) + F.char_length(below) + 1)
+    folders = F.aggregate(
+        F.split(F.regexp_replace(below, r"(/\.\.?)$", "$1/"), "/"), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    straight = F.when(below.rlike(r"/\.\.?(/|$)"), F.array_join(folders, "/")).otherwise(below)
+    return F.when(head == "", url).otherwise(F.concat(F.lower(head), straight, rest))
+
+
 def plain_address(url: Column) -> Column:
     """The address that sites redirect variants of a URL to: https, no ``www.``, fragment, tracking or closing slash."""
-    bare = F.regexp_replace(F.regexp_replace(url, r"#.*$", ""), r"(?<=[?&])" + TRACKING + "(&|$)", "")
+    bare = F.regexp_replace(F.regexp_replace(tidy_address(url), r"#.*$", ""), r"(?<=[?&])" + TRACKING + "(&|$)", "")
     bare = F.regexp_replace(F.regexp_replace(bare, r"[?&]+$", ""), r"(?<=[^/:])/+$", "")
     return F.regexp_replace(bare, r"^(?i:https?://(?:www\.)?)", "https://")
 
@@ -54,15 +67,21 @@ def page_links(pages: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` from the URL of each page to the addresses it stands for.
 
     They are the target of a refresh redirect, the canonical link, and the plain form of each address. Relative targets are resolved against the
-    page's host; a page without a URL has no edges.
+    page's address; a page without a URL has no edges.
     """
     origin = F.regexp_extract("url", r"^([^:/?#]+:)//[^/?#]*", 0)
     scheme = F.regexp_extract("url", r"^([^:/?#]+:)//", 1)
+    page = F.regexp_extract("url", r"^[^:/?#]+://[^?#]*", 0)
+    inside = F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*(?:/[^?#]*/|/)", 0)
+    folder = F.when(inside == "", F.concat(origin, F.lit("/"))).otherwise(inside)
 
     def target(pattern: str, hint: str) -> Column:
         found = F.when(F.contains(F.lower("html"), F.lit(hint)), F.replace(F.regexp_extract("html", pattern, 1), F.lit("&amp;"), F.lit("&")))
-        return (F.when(found.startswith("//"), F.concat(scheme, found)).when(found.startswith("/"), F.concat(origin, found))
-                .when(found.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), found))
+        return tidy_address(
+            F.when(found.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), found)
+            .when(found.isNull() | (found == "") | (scheme == "") | found.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)  # no other page
+            .when(found.startswith("//"), F.concat(scheme, found)).when(found.startswith("/"), F.concat(origin, found))
+            .when(found.startswith("?"), F.concat(page, found)).otherwise(F.concat(folder, found)))
 
     named = pages.where("url IS NOT NULL").select("url", F.explode(F.array_compact(F.array(
         F.col("url"), target(CANONICAL, "canonical"), target(REFRESH, "refresh")))).alias("to"))

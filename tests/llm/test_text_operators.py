@@ -236,6 +236,17 @@ def test_url_rules_reach_aliases(spark):
     assert url_filter.judge_pages(pages.where("page_id > 9")).count() == 0
 
 
+def test_page_links_resolve_relative_targets_and_ignore_the_case_of_hosts(spark):
+    # Pages made up for the test.
+    pages = spark.createDataFrame([
+        ("http://a.net/en/x.html?q", '<link rel="canonical" href="b.html">'), ("http://a.net/en/y", '<meta http-equiv="refresh" content="0; url=../fr/">'),
+        ("http://a.net", '<link rel="canonical" href="c">'), ("http://Shop.net/A", None), ("http://a.net/z", '<link rel="canonical" href="mailto:x">')], "url string, html string")
+    links = {tuple(r) for r in url_filter.page_links(pages).collect()}
+    assert {("http://a.net/en/x.html?q", "http://a.net/en/b.html"), ("http://a.net/en/y", "http://a.net/fr/"),
+            ("http://a.net", "http://a.net/c"), ("http://Shop.net/A", "https://shop.net/A")} <= links
+    assert {b for a, b in links if a == "http://a.net/z"} == {"https://a.net/z"}
+
+
 def test_line_field_separates_held_out_documents(spark, nothing):
     # Good texts are sentences, bad ones the same words with symbols; both are made up.
     rng = random.Random(3)
