@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.dates import utc_date
 from retail_mart.functions.money import ratio
-from retail_mart.operators.sequences import with_next
+from retail_mart.operators.sequences import with_latest_before, with_next
 from retail_mart.plans import models as mdl
+from retail_mart.plans.warehouse import orders_from_fact
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, warehouse_root
 from retail_mart.sources import store
 from retail_mart.sources.tables import read_source
@@ -232,3 +233,22 @@ def pii_leak_scan(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, fail_
         if leaks:
             raise PersonalDataLeak(", ".join(f"{r.model}.{r.column}" for r in leaks))
     return report
+
+
+def credit_last_touch(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """``orders`` with ``touched_at``, ``session_id`` and ``traffic_source`` of the customer's last event at or before ``ordered_at``.
+
+    However long ago it was, it counts. An order without a customer has no touch: events of guests match no order. Copies
+    of an event change nothing.
+    """
+    touches = events.select("customer_id", "event_at", "event_id", F.col("event_at").alias("touched_at"), "session_id", "traffic_source")
+    return with_latest_before(orders, touches, "customer_id", "ordered_at", "event_at", "event_id",
+                              ["touched_at", "session_id", "traffic_source"])
+
+
+def order_last_touch(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each order's revenue with the visit that came last before it, for reports by traffic source."""
+    models = mdl.staged_models(spark, root, cutoff, as_of)
+    orders = orders_from_fact(mdl.fact_lines(models)).select("order_id", "customer_id", "gross_revenue")
+    timed = orders.join(models["stg_orders"].select("order_id", "ordered_at"), "order_id")
+    return credit_last_touch(timed, models["stg_events"]).drop("ordered_at")

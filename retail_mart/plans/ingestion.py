@@ -7,14 +7,15 @@ each table is replaced whole by committing a new version (see ``retail_mart.sour
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_mart.functions.dates import utc_date
-from retail_mart.plans.models import raw_slices
-from retail_mart.settings import DEFAULT_CUTOFF, warehouse_root
+from retail_mart.plans.models import Models, raw_slices, staged_from_raw
+from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, warehouse_root
 from retail_mart.sources import store
 from retail_mart.sources.schema import assert_sources_match, source_schema_report
 from retail_mart.sources.tables import RAW_TABLES, read_source
@@ -35,6 +36,10 @@ def raw_table_path(warehouse: str, name: str) -> str:
     return f"{warehouse}/raw/{name}"
 
 
+def fact_path(warehouse: str) -> str:
+    return f"{warehouse}/marts/fct_order_items"
+
+
 def store_raw(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Replace raw table ``name`` with ``df`` and return the stored copy read back."""
     partition_date, cluster_by = RAW_LAYOUT[name]
@@ -42,6 +47,30 @@ def store_raw(df: DataFrame, warehouse: str, name: str) -> DataFrame:
     return store.read_version(df.sparkSession, version)
 
 
+def read_raw(spark: SparkSession, warehouse: str, dates: tuple[date, date] | None = None) -> Models:
+    """The raw tables as the last ingestion stored them, each opened when first used.
+
+    With ``dates``, a first and a last day, of the tables that are partitioned by day only those partitions are read: orders,
+    lines, stock units and events created (UTC) on those days. A line may be created some days after its order.
+    """
+    def opened(name: str) -> Callable[[], DataFrame]:
+        dated = RAW_LAYOUT[name][0] is not None
+        return lambda: store.read_table(spark, raw_table_path(warehouse, name), dates if dated else None)
+
+    return Models({name: opened(name) for name in RAW_TABLES})
+
+
+def stored_models(spark: SparkSession, warehouse: str, as_of=DEFAULT_AS_OF, dates: tuple[date, date] | None = None) -> Models:
+    """Staged models over the stored raw tables, and the stored order-line fact.
+
+    Every report, test and audit that takes a source folder takes these in its place, and then neither reads sources nor
+    computes the fact again. ``dates`` bounds the raw tables as in ``read_raw``, not the fact.
+    """
+    staged = staged_from_raw(read_raw(spark, warehouse, dates), as_of)
+    fact = {"fct_order_items": lambda: store.read_table(spark, fact_path(warehouse))}
+    return Models({name: (lambda name=name: staged[name]) for name in staged} | fact)
+
+
 def _ingest(spark: SparkSession, root: str, name: str, warehouse: str | None, cutoff) -> DataFrame:
     warehouse = warehouse or warehouse_root(spark)
     return store_raw(raw_slices(spark, root, cutoff)[name], warehouse, name)

@@ -1,4 +1,4 @@
-"""Stock jobs: ageing of unsold stock, daily stock on hand, and sell-through per product."""
+"""Stock jobs: ageing of unsold stock, daily stock on hand, sell-through per product, and demand missed while out of stock."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions.dates import days_between, utc_date
 from retail_mart.functions.money import msum, ratio
+from retail_mart.operators.sequences import with_latest_before, with_next, with_running_sum
+from retail_mart.operators.staging import stg_inventory_items
 from retail_mart.plans import models as mdl
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, as_utc
+from retail_mart.sources.tables import read_source
 
 # Age bands of unsold stock, as (label, first day, last day) with the last band open-ended.
 AGE_BANDS = (("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("181-365", 181, 365), ("366+", 366, None))
@@ -123,3 +126,58 @@ def sell_through_by_category(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_A
                  msum(F.when(~F.col("sold"), F.col("cost"))).alias("unsold_cost"))
             .select("department", "category", "units_received", "units_sold",
                     ratio(F.col("units_sold"), F.col("units_received")).alias("sell_through"), "unsold_cost"))
+
+
+def out_of_stock(units: DataFrame, first, last) -> DataFrame:
+    """Spans without any unit on hand: ``product_id``, ``out_from`` and ``out_until`` (excluded; NULL if it reaches ``last``).
+
+    ``units`` has each stock unit once. A unit is on hand from ``received_at`` until just before ``sold_at``, for good if that is NULL, and
+    never if it is not after ``received_at``. Spans lie between the instants ``first`` and ``last`` and begin with the
+    product's first receipt at the earliest. Receipts and sales are added up per product and instant, all those before ``first``
+    as one, and the running sum is taken in blocks of months, so a best-seller's units are not sorted in one task.
+    """
+    first, last = F.lit(as_utc(first)), F.lit(as_utc(last))
+    stays = F.col("sold_at").isNull() | (F.col("sold_at") > F.col("received_at"))
+    moves = F.array(F.struct(F.col("received_at").alias("at"), stays.cast("int").alias("delta")),
+                    F.struct(F.when(stays, F.col("sold_at")).alias("at"), F.lit(-1).alias("delta")))
+    changes = (units.where(F.col("received_at").isNotNull()).select("product_id", F.explode(moves).alias("move"))
+               .where(F.col("move.at").isNotNull() & (F.col("move.at") < last))
+               .select("product_id", F.greatest("move.at", first).alias("at"), "move.delta")
+               .groupBy("product_id", "at").agg(F.sum("delta").alias("delta")))
+    # Where as many units come as go, nothing changes; but a product's first instant begins a span if no unit stays.
+    begins = changes.groupBy("product_id").agg(F.min("at").alias("at")).withColumn("delta", F.lit(0).cast("long"))
+    steps = changes.where("delta <> 0").unionByName(begins).groupBy("product_id", "at").agg(F.sum("delta").alias("delta"))
+    month = F.year("at") * 12 + F.month("at")
+    on_hand = with_running_sum(steps, "product_id", "at", month, "delta", "on_hand").withColumn("until", F.col("at"))
+    return with_next(on_hand, "product_id", ["at"], month, ["until"]).where("on_hand = 0").select(
+        "product_id", F.col("at").alias("out_from"), F.col("next_until").alias("out_until"))
+
+
+def count_missed_views(spans: DataFrame, events: DataFrame) -> DataFrame:
+    """``spans`` with ``missed_views`` and ``missed_sessions``: distinct views of the product's page meanwhile, and their sessions.
+
+    A page is ``/product/`` and the product's id, whatever query string follows. A view belongs to the product's latest span that
+    began before it, if that has not ended.
+    """
+    page = F.substring_index("uri", "?", 1)
+    product = F.regexp_extract(page, "^/product/([0-9]+)$", 1).try_cast("long")
+    views = (events.where("event_type = 'product'").select(product.alias("product_id"), page.alias("page"), "event_at", "event_id", "session_id")
+             .where(F.col("page") == F.concat(F.lit("/product/"), F.col("product_id").cast("string"))).drop("page"))
+    placed = with_latest_before(views, spans, "product_id", "event_at", "out_from", "out_from", ["out_from", "out_until"])
+    missed = placed.where(F.col("out_from").isNotNull() & (F.col("out_until").isNull() | (F.col("event_at") < F.col("out_until"))))
+    per_session = missed.groupBy("product_id", "out_from", "session_id").agg(F.count_distinct("event_id").alias("views"))
+    counts = per_session.groupBy("product_id", "out_from").agg(F.sum("views").alias("views"), F.count("session_id").alias("sessions"))
+    return spans.join(counts, ["product_id", "out_from"], "left").select(
+        "product_id", "out_from", "out_until", F.coalesce("views", F.lit(0)).alias("missed_views"),
+        F.coalesce("sessions", F.lit(0)).alias("missed_sessions"))
+
+
+def stockout_missed_demand(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """When each product was out of stock from ``cutoff`` to ``as_of``, and who looked at it meanwhile.
+
+    Reads all stock units from the sources, since units received before the cutoff may still have been on the shelf.
+    """
+    units = stg_inventory_items(read_source(spark, root, "inventory_items")).select(
+        "inventory_item_id", "product_id", "received_at", "sold_at").distinct()
+    events = mdl.staged_models(spark, root, cutoff, as_of)["stg_events"]
+    return count_missed_views(out_of_stock(units, cutoff, as_of), events)

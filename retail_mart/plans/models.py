@@ -78,9 +78,14 @@ def staged_from_raw(raw: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> Models
     })
 
 
-def staged_models(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF,
-                  as_of=DEFAULT_AS_OF) -> Models:
-    return staged_from_raw(raw_slices(spark, root, cutoff), as_of)
+def staged_models(spark: SparkSession, root: str | Mapping[str, DataFrame], cutoff=DEFAULT_CUTOFF,
+                  as_of=DEFAULT_AS_OF) -> Mapping[str, DataFrame]:
+    """The staged models over a folder of sources.
+
+    Jobs that take a source folder also take models in its place, such as those of
+    ``retail_mart.plans.ingestion.stored_models``; they then read stored tables, and the bounds are those of the stored run.
+    """
+    return root if isinstance(root, Mapping) else staged_from_raw(raw_slices(spark, root, cutoff), as_of)
 
 
 def costed_lines(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,11 +93,13 @@ def costed_lines(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def fact_lines(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The order-line fact, computed (not read from storage)."""
+    """The order-line fact: the stored one if ``models`` has it, else computed from the staged models."""
+    if "fct_order_items" in models:
+        return models["fct_order_items"]
     return facts.fct_order_items(costed_lines(models), models["stg_orders"])
 
 
-def fact(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+def fact(spark: SparkSession, root: str | Mapping[str, DataFrame], cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
     return fact_lines(staged_models(spark, root, cutoff, as_of))
 
 

@@ -12,6 +12,7 @@ from retail_mart.functions.money import msum, ratio
 from retail_mart.operators import quality
 from retail_mart.operators.slicing import slice_since
 from retail_mart.plans import models as mdl
+from retail_mart.plans.ingestion import fact_path
 from retail_mart.settings import ALLOWED_STATUSES, DEFAULT_AS_OF, DEFAULT_CUTOFF, warehouse_root
 from retail_mart.sources import store
 from retail_mart.sources.tables import read_source
@@ -69,10 +70,6 @@ def int_order_items_costed(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_
 # --------------------------------------------------------------------------- the stored fact
 
 
-def fact_path(warehouse: str) -> str:
-    return f"{warehouse}/marts/fct_order_items"
-
-
 def store_fact(models: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
     """Build the fact, commit it as a new version of the stored table, and read that version back."""
     spark = models["stg_orders"].sparkSession

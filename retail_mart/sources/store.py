@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -86,14 +86,19 @@ def layout(df: DataFrame, partition_date: str | None = None, cluster_by: Sequenc
     """Add the date partition column and co-locate rows by the cluster keys.
 
     Range partitioning on ``(date, keys)`` keeps each output file's rows sorted and close together
-    while splitting a large day (or a hot key) over many tasks, so no single task writes a whole day.
+    while splitting a large day (or a hot key) over many tasks, so no single task writes a whole day
+    and no day gets a file from every task. Without keys, a hash of the first column splits large days.
     """
-    if partition_date:
-        df = df.withColumn(PARTITION_DATE, utc_date(F.col(partition_date)))
-    keys = ([PARTITION_DATE] if partition_date else []) + list(cluster_by)
-    if cluster_by:
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return df
+    spark = df.sparkSession
+    if not partition_date:
+        return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by) if cluster_by else df
+    columns = df.columns
+    df = df.withColumn(PARTITION_DATE, utc_date(F.col(partition_date)))
+    keys = [PARTITION_DATE, *cluster_by]
+    spread = [] if cluster_by else [F.xxhash64(columns[0])]
+    # A set number of tasks: opening a file a day takes longer than writing few rows, so small tables gain by it too.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, *keys, *spread).sortWithinPartitions(*keys)
 
 
 def write_table(
@@ -101,28 +106,38 @@ def write_table(
     path: str,
     partition_date: str | None = None,
     cluster_by: Sequence[str] = (),
+    accept: Callable[[DataFrame], None] | None = None,
 ) -> str:
     """Replace the table at ``path`` with ``df`` and return the committed version folder.
 
     ``partition_date`` names a timestamp column whose UTC date becomes the ``created_date``
-    partition; ``cluster_by`` co-locates rows by key inside each partition.
+    partition; ``cluster_by`` co-locates rows by key inside each partition. ``accept`` gets the written
+    rows before readers can see them; if it raises, the table stays as it was.
     """
     spark = df.sparkSession
     _prepare(spark)
     version = f"{path.rstrip('/')}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     rows = layout(df, partition_date, cluster_by)
     writer = rows.write.mode("errorifexists")
+    if accept:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     if partition_date:
         writer = writer.partitionBy(PARTITION_DATE)
     writer.parquet(version)
     if partition_date and not any(n.startswith(PARTITION_DATE) for n in list_children(spark, version)):
         # No rows, so no partition and no file: one empty file keeps the columns readable.
-        spark.createDataFrame([], rows.schema).write.mode("append").parquet(version)
+        writer = spark.createDataFrame([], rows.schema).write.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(not accept).lower()).parquet(version)
+    if accept:
+        accept(read_version(spark, version))
+        write_marker(spark, f"{version}/{SUCCESS_MARKER}")
     return version
 
 
 def read_version(spark: SparkSession, version: str, dates: tuple | None = None) -> DataFrame:
     """Read one committed version; ``dates=(first, last)`` prunes date partitions."""
+    # Spark lists a table's folders, one a day, in a task each by default; for local or near storage that takes longest.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism))
     df = spark.read.parquet(version)
     if PARTITION_DATE in df.columns:
         if dates is not None:
