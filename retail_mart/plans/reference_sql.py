@@ -499,6 +499,64 @@ SELECT p.department, p.category, CAST(COUNT(*) AS BIGINT) AS units_received,
 FROM u LEFT JOIN stg_products p USING (product_id) GROUP BY p.department, p.category"""
 
 # Query name -> reference SQL.
+REPORTING_MART_SQL = W + f"""
+SELECT order_date, country, traffic_source, CAST(COUNT(*) AS BIGINT) AS items_sold, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders,
+       {_msum('sale_price')} AS gross_revenue, {_msum('gross_profit')} AS gross_profit, {_msum_if('sale_price', KEEP)} AS net_revenue,
+       {_msum_if('gross_profit', KEEP)} AS net_profit, {_msum_if('gross_profit', 'is_returned')} AS return_cost,
+       {_count_if('is_returned')} AS returned_items, {_count_if('is_cancelled')} AS cancelled_items,
+       CAST(COUNT(days_to_ship) AS BIGINT) AS shipped_items, CAST(SUM(days_to_ship) AS BIGINT) AS ship_days,
+       CAST(COUNT(days_to_deliver) AS BIGINT) AS delivered_items, CAST(SUM(days_to_deliver) AS BIGINT) AS deliver_days,
+       CAST(COUNT(days_to_ship) FILTER (WHERE {KEEP}) AS BIGINT) AS shipped_items_kept,
+       CAST(SUM(days_to_ship) FILTER (WHERE {KEEP}) AS BIGINT) AS ship_days_kept,
+       CAST(COUNT(days_to_deliver) FILTER (WHERE {KEEP}) AS BIGINT) AS delivered_items_kept,
+       CAST(SUM(days_to_deliver) FILTER (WHERE {KEEP}) AS BIGINT) AS deliver_days_kept
+FROM fct_order_items LEFT JOIN (SELECT customer_id, country, traffic_source FROM stg_users) USING (customer_id)
+GROUP BY order_date, country, traffic_source
+"""
+
+ORDER_LAST_TOUCH_SQL = W + f"""
+SELECT o.order_id, o.customer_id, o.gross_revenue, t.event_at AS touched_at, t.session_id, t.traffic_source
+FROM (SELECT order_id, MAX(customer_id) AS customer_id, {_msum('sale_price')} AS gross_revenue FROM fct_order_items GROUP BY order_id) o
+JOIN stg_orders s ON s.order_id = o.order_id
+LEFT JOIN LATERAL (
+    SELECT event_at, session_id, traffic_source FROM stg_events e
+    WHERE e.customer_id = o.customer_id AND e.event_at <= s.ordered_at
+    ORDER BY event_at DESC, event_id DESC LIMIT 1) t ON TRUE
+"""
+
+# An order looks different from the day after one of its steps on, and is first seen the day after it was placed.
+ORDER_STATUS_HISTORY_SQL = W + f"""
+, days AS (
+    SELECT DISTINCT order_id, customer_id, shipped_at, delivered_at, returned_at,
+           GREATEST({_utc_date('ordered_at')}, {_utc_date('step')}) + 1 AS day
+    FROM (SELECT *, UNNEST([ordered_at, shipped_at, delivered_at, returned_at]) AS step FROM stg_orders))
+SELECT order_id, customer_id, CASE WHEN {_utc_date('shipped_at')} < day THEN shipped_at END AS shipped_at,
+       CASE WHEN {_utc_date('delivered_at')} < day THEN delivered_at END AS delivered_at,
+       CASE WHEN {_utc_date('returned_at')} < day THEN returned_at END AS returned_at,
+       day AS valid_from, LEAD(day) OVER (PARTITION BY order_id ORDER BY day) AS valid_to
+FROM days WHERE day <= DATE '2026-01-01'
+"""
+
+# Where a unit comes in after all earlier ones have been sold, the product was out of stock in between. An empty
+# span at the start and one at the end of the period stand for its bounds.
+STOCKOUT_MISSED_DEMAND_SQL = W + f"""
+, units AS (SELECT DISTINCT id, product_id, created_at, sold_at FROM inventory_items),
+begins AS (SELECT product_id, GREATEST(MIN(created_at), {CUTOFF}) AS b FROM units GROUP BY product_id HAVING MIN(created_at) < {AS_OF}),
+stocked AS (
+    SELECT product_id, created_at AS s, COALESCE(sold_at, {AS_OF}) AS e FROM units JOIN begins USING (product_id)
+    WHERE (sold_at IS NULL OR (sold_at > created_at AND sold_at > b)) AND created_at < {AS_OF}
+    UNION ALL SELECT product_id, b, b FROM begins
+    UNION ALL SELECT product_id, {AS_OF}, {AS_OF} FROM begins),
+spans AS (
+    SELECT product_id, s, MAX(e) OVER (PARTITION BY product_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS f
+    FROM stocked)
+SELECT p.product_id, f AS out_from, CASE WHEN s < {AS_OF} THEN s END AS out_until,
+       CAST(COUNT(DISTINCT event_id) AS BIGINT) AS missed_views, CAST(COUNT(DISTINCT session_id) AS BIGINT) AS missed_sessions
+FROM (SELECT * FROM spans WHERE f < s) p LEFT JOIN stg_events v
+  ON event_type = 'product' AND split_part(uri, '?', 1) = '/product/' || p.product_id AND event_at >= f AND event_at < s
+GROUP BY p.product_id, f, s
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_orders": INGEST_ORDERS_SQL,
     "ingest_order_items": INGEST_ORDER_ITEMS_SQL,
@@ -566,6 +624,10 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_revenue_daily": STREAM_REVENUE_DAILY_SQL,
     "stream_fact_upsert": FACT_REPEATS_COLLAPSED_SQL,
     "incremental_fact_merge": FACT_REPEATS_COLLAPSED_SQL,
+    "reporting_mart": REPORTING_MART_SQL,
+    "order_last_touch": ORDER_LAST_TOUCH_SQL,
+    "order_status_history": ORDER_STATUS_HISTORY_SQL,
+    "stockout_missed_demand": STOCKOUT_MISSED_DEMAND_SQL,
     "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
     "sell_through_by_category": SELL_THROUGH_BY_CATEGORY_SQL,
     "metric_gross_revenue": _metric_sql("gross_revenue"),

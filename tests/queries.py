@@ -1,6 +1,6 @@
 """The library's query functions by name, as the tests address them."""
 
-from retail_mart.plans import clickstream, dictionary, ingestion, inventory, reports, warehouse
+from retail_mart.plans import clickstream, dictionary, history, ingestion, inventory, mart, reports, warehouse
 from retail_mart.streaming import events as stream_events
 from retail_mart.streaming import facts as stream_facts
 
@@ -65,6 +65,10 @@ QUERIES = {
     "stock_on_hand_daily": inventory.stock_on_hand_daily,
     "sell_through_by_product": inventory.sell_through_by_product,
     "sell_through_by_category": inventory.sell_through_by_category,
+    "reporting_mart": mart.reporting_mart,
+    "order_last_touch": clickstream.order_last_touch,
+    "order_status_history": history.order_status_history,
+    "stockout_missed_demand": inventory.stockout_missed_demand,
     "basket_size_distribution": reports.basket_size_distribution,
     "stream_ingest_events": stream_events.stream_ingest_events,
     "stream_stg_events": stream_events.stream_stg_events,
@@ -101,4 +105,5 @@ STORING = {
     "fct_order_items", "fact_tests", "fct_orders", "dim_customers", "events_dedup",
     "stream_ingest_events", "stream_stg_events", "stream_event_counts_hourly", "stream_session_summary",
     "stream_revenue_daily", "stream_fact_upsert", "incremental_fact_merge",
+    "reporting_mart", "order_status_history",
 }
