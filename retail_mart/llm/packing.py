@@ -31,10 +31,10 @@ def tokenize(docs: DataFrame, path: str, end: int = END) -> DataFrame:
     """Ids (16 bits each) of every text with the end id, and where they stand among their task's tokens of the source."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, task, before = word_tokenizer(path, "<H", False), TaskContext.get().partitionId(), {}
+        tokenizer, task, before = word_tokenizer(path, "H", False), TaskContext.get().partitionId(), {}
         last = np.array([end], dtype="<u2").tobytes()
         for batch in batches:
-            ids = [x + last for x in tokenizer.encode(batch["text"], "<H")]
+            ids = [x + last for x in tokenizer.encode(batch["text"])]
             sources, at = batch["source"].to_pylist(), []
             for source, x in zip(sources, ids):
                 at.append(before.get(source, 0))

@@ -35,14 +35,14 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end: int = END) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, place = word_tokenizer(path, "<H", True), 0
+        tokenizer, place = word_tokenizer(path, "H", True), 0
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)
                 places = pa.array(range(place, place + len(rows))).cast(pa.string())
                 place += len(rows)
                 names = pc.binary_join_element_wise(places, rows["doc_id"].cast(pa.string()), " ", null_handling="skip")
-                for content, lines in (("tokens", pa.array(tokenizer.encode(rows["text"], "<H"), pa.binary())), ("names", names.cast(pa.binary()))):
+                for content, lines in (("tokens", pa.array(tokenizer.encode(rows["text"]), pa.binary())), ("names", names.cast(pa.binary()))):
                     yield pa.record_batch({"content": pa.array([content] * len(rows)), "line": lines})
 
     spark = docs.sparkSession
