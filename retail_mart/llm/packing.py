@@ -2,9 +2,9 @@
 
 The documents of each source form a queue. The queues are cut at the same fractions of their lengths into
 parts of about ``WINDOWS`` sequences. Within a part, deficit round-robin serves the queues: in every round a
-source earns its share of one sequence and spends it from the head of its queue; what it can't spend yet
-is carried to the next round, and the fraction of a token lost at a cut is carried to the next
-part. The parts follow each other without gaps, so only the very last sequence is padded.
+source earns its share of one sequence, and spends it once it can pay for the whole document at the head of its queue; until
+then it saves up. So documents stay whole but for those that meet the end of a sequence or part. The fraction of a token
+lost at a cut is carried to the next part. The parts follow each other without gaps, so only the very last sequence is padded.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from retail_mart.llm.tokens import tokenizer_path, word_tokenizer
 
 LENGTH = 2048
 WINDOWS = 1024  # sequences in a part
-LEAST = 64  # a source waits until it may spend so many tokens, unless fewer are left
+LEAST = LENGTH  # a source saves up for the rest of its next document, or for so many tokens of a longer one
 END = 1
 
 
@@ -80,16 +80,14 @@ def serve(queues: list[list[tuple[int, int]]], earned: list[float], length: int,
     while open_:
         for k in open_:
             deficit[k] += shares[k]
-            spend = min(int(deficit[k]), left[k])
-            if spend < min(least, left[k]):
-                continue
-            deficit[k] -= spend
-            left[k] -= spend
-            while spend:
+            while left[k]:
                 entry, n = queues[k][heads[k]]
-                take = min(spend, n - used[k])
+                take = min(n - used[k], least)
+                if deficit[k] < take:
+                    break
                 yield k, entry, used[k], take
-                spend -= take
+                deficit[k] -= take
+                left[k] -= take
                 used[k] += take
                 if used[k] == n:
                     heads[k], used[k] = heads[k] + 1, 0

@@ -263,3 +263,22 @@ def test_line_field_separates_held_out_documents(spark, nothing):
 def test_folds_follow_the_checksum(spark):
     rows = spark.range(50).select("id", quality.remainder(quality.F.col("id"), 7).alias("fold")).collect()
     assert all(r.fold == zlib.crc32(str(r.id).encode()) % 7 for r in rows) and os.environ["TOKENIZER_DIR"]
+
+
+def test_sources_keep_their_shares_and_documents_stay_whole():
+    """In any run of sequences a source is off its share by no more than two of its documents."""
+    rng = random.Random(3)
+    length, queues = 200, [[(k, rng.randint(1, 150)) for k in range(n)] for n in (400, 90, 7)] + [[(0, 1000), (1, 30)]]
+    totals = [sum(n for _, n in queue) for queue in queues]
+    served = list(packing.serve(queues, [0.0] * 4, length, length))
+    order = [k for k, _, _, n in served for _ in range(n)]
+    assert [order.count(k) for k in range(4)] == totals
+    for start in range(0, len(order), length):
+        for width in (10, 40):
+            part = order[start:start + width * length]
+            for k, total in enumerate(totals):
+                assert abs(part.count(k) - len(part) * total / len(order)) <= 2 * length
+    # Only the document that is longer than a sequence is served in pieces.
+    assert sorted((k, entry) for k, entry, _, _ in served if (k, entry) != (3, 0)) == sorted(
+        (k, entry) for k, queue in enumerate(queues) for entry, _ in queue if (k, entry) != (3, 0))
+    assert [(used, n) for k, entry, used, n in served if (k, entry) == (3, 0)] == [(at, 200) for at in range(0, 1000, 200)]
