@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -55,11 +56,12 @@ def test_exact_duplicates(docs, nothing, monkeypatch):
     for r in invented_rows():
         groups[plain(r[1])].append((-len(r[1] or ""), r[0]))
     expected = sorted((k, min(g)[1], len(g)) for g in groups.values() for _, k in g)
-    for lanes in (64, 1):  # with one lane, every group of two or more is dealt over lanes and merged
-        monkeypatch.setattr(exact_dedup, "LANES", lanes)
+    for crowd in (256, 1):  # a crowd of one: every group of two or more is dealt over lanes and merged
+        monkeypatch.setattr(exact_dedup, "CROWD", crowd)
         found = exact_dedup.exact_duplicates(docs).collect()
         assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == expected
         assert sum(r.kept for r in found) == len(groups)
+        assert {r.doc_id: r.text_sha256 for r in found} == {r[0]: hashlib.sha256(plain(r[1]).encode()).hexdigest() for r in invented_rows()}
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
