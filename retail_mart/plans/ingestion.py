@@ -17,7 +17,7 @@ from retail_mart.functions.dates import utc_date
 from retail_mart.plans.models import Models, raw_slices, staged_from_raw
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, warehouse_root
 from retail_mart.sources import store
-from retail_mart.sources.schema import assert_sources_match, source_schema_report
+from retail_mart.sources.schema import assert_sources_match, require_sources, source_schema_report
 from retail_mart.sources.tables import RAW_TABLES, read_source
 
 # How each raw table is laid out: (timestamp column whose UTC date partitions it, cluster keys).
@@ -72,6 +72,8 @@ def stored_models(spark: SparkSession, warehouse: str, as_of=DEFAULT_AS_OF, date
 
 
 def _ingest(spark: SparkSession, root: str, name: str, warehouse: str | None, cutoff) -> DataFrame:
+    # Lines are sliced by their orders, so those are read too.
+    require_sources(spark, root, ("orders", name) if name == "order_items" else (name,))
     warehouse = warehouse or warehouse_root(spark)
     return store_raw(raw_slices(spark, root, cutoff)[name], warehouse, name)
 
@@ -144,6 +146,7 @@ def raw_backfill_by_day(spark: SparkSession, root: str, warehouse: str | None =
     """
     from retail_mart.streaming.common import state_root
 
+    require_sources(spark, root, ("events",))
     # Progress is tied to the source folder, so two sources never share a backfilled table.
     base = state_root(spark, root, f"{warehouse or warehouse_root(spark)}/backfill")
     table = f"{base}/events"

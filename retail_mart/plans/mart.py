@@ -21,6 +21,7 @@ from retail_mart.plans import ingestion, models as mdl
 from retail_mart.plans.warehouse import store_fact
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, warehouse_root
 from retail_mart.sources import store
+from retail_mart.sources.schema import require_sources
 
 GRAIN = ("order_date", "country", "traffic_source")
 LAYERS = ("orders", "order_items", "inventory_items", "users")
@@ -94,6 +95,7 @@ def reporting_mart(spark: SparkSession, root: str, warehouse: str | None = None,
 
     Declared data tests are not part of it (see ``warehouse.warehouse_build``).
     """
+    require_sources(spark, root, LAYERS)
     warehouse = warehouse or warehouse_root(spark)
     slices = mdl.raw_slices(spark, root, cutoff)
     raw = {name: ingestion.store_raw(slices[name], warehouse, name) for name in LAYERS}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,6 +43,11 @@ def compare_schema(table: str, schema: T.StructType) -> list[tuple]:
     return rows
 
 
+def require_sources(spark: SparkSession, root: str, tables: Iterable[str]) -> None:
+    """Raise ``SourceSchemaError`` if a source that a job is about to read lacks a column staging reads or has it mistyped."""
+    _raise_on_misfits(row for table in tables for row in compare_schema(table, read_source(spark, root, table).schema))
+
+
 def source_schema_report(spark: SparkSession, root: str) -> DataFrame:
     """The schema check for all seven sources. Reads only Parquet footers, never rows."""
     rows = []
@@ -51,7 +58,10 @@ def source_schema_report(spark: SparkSession, root: str) -> DataFrame:
 
 def assert_sources_match(report: DataFrame) -> None:
     """Raise ``SourceSchemaError`` when any outcome is ``missing`` or ``type_mismatch``."""
-    bad = report.where("outcome IN ('missing', 'type_mismatch')").collect()
+    _raise_on_misfits(report.where("outcome IN ('missing', 'type_mismatch')").collect())
+
+
+def _raise_on_misfits(rows: Iterable[tuple]) -> None:
+    bad = [f"{table}.{column} ({outcome})" for table, column, _, _, outcome in rows if outcome in ("missing", "type_mismatch")]
     if bad:
-        detail = ", ".join(f"{r['table']}.{r['column']} ({r['outcome']})" for r in bad)
-        raise SourceSchemaError(f"source schema check failed: {detail}")
+        raise SourceSchemaError(f"source schema check failed: {', '.join(bad)}")

@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from retail_mart.settings import shared_dir
-from retail_mart.sources.tables import SOURCE_FILES
+from retail_mart.sources.schema import require_sources
+from retail_mart.sources.store import path_exists
+from retail_mart.sources.tables import SOURCE_FILES, source_path
 
 # Layout version of stream checkpoints and keyed state tables. A change to a stream's state schema
 # or output layout bumps it, so a new build starts fresh state instead of resuming incompatible state.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def stream_source(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A source table read as a file stream in file order, one file per micro-batch by default.
 
-    The path is given as a glob so that a single-file table and a folder of files both work.
+    The path is given as a glob so that a single-file table and a folder of files both work. A source that lacks a column
+    staging reads, or has it mistyped, stops the job before its stream starts.
     """
+    if path_exists(spark, source_path(root, name)):
+        require_sources(spark, root, (name,))
     stem = SOURCE_FILES.get(name, name)
     path = f"{root.rstrip('/')}/{stem}.parque[t]"
     return (spark.readStream.schema(schema)

@@ -79,31 +79,36 @@ def hourly_counts(events: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(F.col("customer_id").isNotNull(), F.col("event_id"))).alias("signed_in_events")))
 
 
-def stream_event_counts_hourly(spark: SparkSession, root: str, warehouse: str | None = None,
-                               cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF,
-                               lateness: str = "3 days") -> DataFrame:
-    """Hourly event, session and signed-in counts per event type over the staged clickstream stream.
+def hourly_counts_stream(events: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Hourly counts over a stream of staged events, each hour once its lateness allowance has passed.
 
     A watermark of ``lateness`` bounds all state: redelivered copies are dropped with a
     deduplication keyed on (event_id, event_at), rows are reduced to one per (hour, type, session),
-    and a second aggregation counts sessions per (hour, type). In append mode each hour is written
-    once, after its lateness allowance has passed. Hours still inside the allowance when the input
-    runs out are reported from the stored staged events (only rows from the open hours are read).
+    and a second aggregation counts sessions per (hour, type).
     """
-    base = state_root(spark, root, warehouse)
-    staged_table = _staged_table(spark, root, warehouse, cutoff, as_of)
-    events = (_staged_as_stream(spark, staged_table)
-              .withWatermark("event_at", lateness)
-              .dropDuplicates(["event_id", "event_at"]))
-    per_session = events.groupBy(F.window("event_at", "1 hour"), "event_type", "session_id").agg(
+    once = events.withWatermark("event_at", lateness).dropDuplicates(["event_id", "event_at"])
+    per_session = once.groupBy(F.window("event_at", "1 hour"), "event_type", "session_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("customer_id").isNotNull()).alias("signed"))
     per_hour = per_session.groupBy("window", "event_type").agg(
         F.sum("n").alias("events"), F.count(F.lit(1)).alias("sessions"), F.sum("signed").alias("signed_in_events"))
-    final = per_hour.select(F.col("window.start").alias("window_start"), "event_type", "events",
-                            "sessions", "signed_in_events")
+    return per_hour.select(F.col("window.start").alias("window_start"), "event_type", "events", "sessions", "signed_in_events")
+
+
+def stream_event_counts_hourly(spark: SparkSession, root: str, warehouse: str | None = None,
+                               cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF,
+                               lateness: str = "3 days") -> DataFrame:
+    """Hourly event, session and signed-in counts per event type over the staged clickstream stream.
+
+    Events are taken file by file as they arrived, so that hours close, and their state goes, while a long history is still
+    being read. In append mode each hour is written once, after its lateness allowance has passed. Hours still inside the allowance
+    when the input runs out are reported from the stored staged events (only rows from the open hours are read).
+    """
+    base = state_root(spark, root, warehouse)
     table = f"{base}/event_counts_hourly"
-    writer = final.writeStream.format("parquet").outputMode("append")
-    run_available(writer, f"{base}/_checkpoints/event_counts_hourly", table)
+    counts = hourly_counts_stream(staged_events_stream(spark, root, cutoff, as_of), lateness)
+    run_available(counts.writeStream.format("parquet").outputMode("append"), f"{base}/_checkpoints/event_counts_hourly", table)
+    # Staged afterwards, so that it has all that the counts have seen.
+    staged_table = _staged_table(spark, root, warehouse, cutoff, as_of)
     closed = spark.read.parquet(table) if store.path_exists(spark, table) else None
     staged = spark.read.parquet(staged_table).select(*STAGED_COLUMNS)
     if closed is None:

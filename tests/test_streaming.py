@@ -11,6 +11,7 @@ from retail_mart.plans import clickstream, ingestion
 from retail_mart.plans import models as mdl
 from retail_mart.streaming import events as se
 from retail_mart.streaming import facts as sf
+from retail_mart.streaming.common import run_available
 
 
 def split_source(spark, src_root: str, dst_root: str, table: str, pieces: int) -> None:
@@ -71,3 +72,26 @@ def test_backfill_resumes_and_replaces(spark, scratch):
     expected = (spark.read.parquet(f"{root}/web_events.parquet")
                 .where((F.col("created_at") >= "2024-01-01") & (F.col("created_at") < "2026-01-01")))
     assert 0 < n_part < full.count() == expected.count()
+
+
+def test_hourly_counts_forget_closed_hours_during_a_run(spark, scratch):
+    """Made-up events of 40 days in ten files: state shrinks while the run goes on, and no count is lost."""
+    root = os.path.join(scratch, "src")
+    rows = spark.range(4000).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("user_id"), F.lit(1).cast("long").alias("sequence_number"),
+        F.concat(F.lit("s"), F.floor(F.col("id") / 4)).alias("session_id"),
+        # Every seventh event arrives up to two days late.
+        F.timestamp_seconds(1735689600 + F.col("id") * 864 - F.when(F.col("id") % 7 == 0, F.col("id") % 48).otherwise(0) * 3600).alias("created_at"),
+        *[F.lit("x").alias(c) for c in ("ip_address", "city", "state", "postal_code", "browser", "traffic_source", "uri")],
+        F.when(F.col("id") % 5 == 0, "cart").otherwise("product").alias("event_type"))
+    for k in range(10):
+        part = rows.where(F.floor(F.col("id") / 400) == k)
+        part.unionByName(part.limit(20)).coalesce(1).write.mode("append").parquet(f"{root}/web_events.parquet")
+    counts = se.hourly_counts_stream(se.staged_events_stream(spark, root))
+    query = run_available(counts.writeStream.format("parquet").outputMode("append"), f"{scratch}/checkpoint", f"{scratch}/counts")
+    held = [sum(s.numRowsTotal for s in p.stateOperators) for p in query.recentProgress]
+    assert len(held) >= 10 and max(held) < 2500 and held[-1] < max(held)
+    whole = se.stream_event_counts_hourly(spark, root, warehouse=scratch)
+    expected = se.hourly_counts(mdl.staged_models(spark, root)["stg_events"])
+    ok, message = same_rows([tuple(r) for r in whole.collect()], [tuple(r) for r in expected.collect()])
+    assert ok, message
