@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retail_mart.functions.dates import utc_date
-from retail_mart.settings import ensure_checkpoint_dir
+from retail_mart.settings import ensure_checkpoint_dir, run_scratch
 
 SUCCESS_MARKER = "_SUCCESS"
 PARTITION_DATE = "created_date"
@@ -155,6 +155,13 @@ def read_table(spark: SparkSession, path: str, dates: tuple | None = None) -> Da
     return read_version(spark, version, dates)
 
 
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """Store rows that one run reads several times, in a new folder of the shared storage, and read them back."""
+    folder = run_scratch(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model to SQL under ``name`` without storing rows (a temporary view)."""
     df.createOrReplaceTempView(name)
