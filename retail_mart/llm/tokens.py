@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-WORDS_HELD = 300_000
-PARTS_HELD = 600_000
-HELD = 8 << 20  # bytes of text whose words are looked up together; a longer text is looked up alone
+WORDS_HELD = 100_000
+PARTS_HELD = 250_000
+HELD = 4 << 20  # bytes of text whose words are looked up together; a longer text is looked up alone
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
