@@ -19,6 +19,7 @@ from retail_mart import settings
 from retail_mart.llm.common import read_table
 from retail_mart.llm.tokens import tokenizer_path, word_tokenizer
 
+WORDS_HELD = 125_000  # fewer than the tokenizer's own bound: texts wait in memory for Spark to write them
 END = 49407  # the tokenizer's <|endoftext|>, which no text yields
 BLOCK = 1 << 18
 ROWS = 1000
@@ -35,7 +36,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end: int = END) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, place = word_tokenizer(path, "H", True), 0
+        tokenizer, place = word_tokenizer(path, "H", True, WORDS_HELD), 0
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 rows = batch.slice(at, ROWS)

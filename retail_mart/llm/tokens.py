@@ -13,9 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-WORDS_HELD = 100_000
-PARTS_HELD = 250_000
-HELD = 4 << 20  # bytes of text whose words are looked up together; a longer text is looked up alone
+WORDS_HELD = 300_000
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -35,8 +33,13 @@ class WordTokenizer:
     if they are new too.
     """
 
-    def __init__(self, path: str, form: str, plain: bool):
-        """``plain``: the strings of special tokens, where a text has them, are ordinary text."""
+    def __init__(self, path: str, form: str, plain: bool, words_held: int = WORDS_HELD):
+        """``plain``: the strings of special tokens, where a text has them, are ordinary text.
+
+        ``words_held`` bounds memory: about so many words, and twice as many word parts, are remembered, and texts of so many
+        short words are looked up together. A longer text is looked up alone.
+        """
+        self.words_held, self.parts_held, self.bytes_held = words_held, 2 * words_held, 28 * words_held
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
         self.model = self.tokenizer.model
@@ -53,7 +56,7 @@ class WordTokenizer:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
         found, at = [], 0
         while at < len(texts):
-            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + HELD, side="right")))
+            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + self.bytes_held, side="right")))
             found += self._look_up(texts.slice(at, end - at))
             at = end
         return found
@@ -62,7 +65,7 @@ class WordTokenizer:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, b"").view(pa.string()))
         numbered = split.flatten().dictionary_encode()
         words = numbered.dictionary.view(pa.binary()).to_pylist()
-        if len(self.words) > WORDS_HELD:
+        if len(self.words) > self.words_held:
             self.words = {w: self.words[w] for w in words if w in self.words}
         new = [w for w in words if w not in self.words]
         self.words.update(zip(new, self._ids(new)))
@@ -78,7 +81,7 @@ class WordTokenizer:
         texts = b"\n".join(words).decode("utf-8", "replace").split("\n") if words else []
         plain = [(text.isascii() and text.isprintable() or PLAIN.fullmatch(text) is not None) and "<|" not in text for text in texts]
         parts = PARTS.findall("\n".join([*compress(texts, plain), ""]).lower())
-        if len(self.parts) > PARTS_HELD:
+        if len(self.parts) > self.parts_held:
             self.parts = {"\n": self.between}
         for part in set(parts).difference(self.parts):
             self.parts[part] = array(self.form, [token.id for token in self.model.tokenize(part.translate(self.bytes_of))]).tobytes()
@@ -88,7 +91,7 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str, form: str, plain: bool) -> WordTokenizer:
+def word_tokenizer(path: str, form: str, plain: bool, words_held: int = WORDS_HELD) -> WordTokenizer:
     """One per Python worker and use, so that the words it knows serve later tasks too."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(path, form, plain)
+    return WordTokenizer(path, form, plain, words_held)
