@@ -25,8 +25,14 @@ LENGTH = 200
 CHUNK = 1 << 20  # bytes of short texts that are hashed together
 
 
-def _regions(keys: list[int], texts: list[bytes], length: int) -> dict[str, np.ndarray]:
-    """The regions of some texts: anchor hash, region hash, key of the text, first string and number of strings."""
+REGION = "gram long, region long, key long, start long, more array<long>, strings long"
+
+
+def _regions(keys: list[int], texts: list[bytes], length: int) -> dict[str, np.ndarray | pa.Array]:
+    """The regions of some texts: anchor hash, region hash, key of the text, first string and number of strings.
+
+    A region that a text holds several times, as where a line is repeated over and over, is one row, with its later places in ``more``.
+    """
     joined = b"".join(texts)
     sizes = np.array([len(x) for x in texts], dtype=np.int64)
     ends = np.cumsum(sizes)
@@ -38,9 +44,14 @@ def _regions(keys: list[int], texts: list[bytes], length: int) -> dict[str, np.n
     count = np.diff(np.r_[first, len(run)])
     first, count = first[whole[first]], count[whole[first]]
     hashes = [xxh3_64_intdigest(joined[a:b]) for a, b in zip(first.tolist(), (first + count - 1 + length).tolist())]
-    of = owner[first]
-    return {"gram": grams[places[first]].view(np.int64), "region": np.array(hashes, dtype=np.uint64).view(np.int64),
-            "key": np.array(keys, dtype=np.int64)[of], "start": first - (ends - sizes)[of], "strings": count}
+    region, of = np.array(hashes, dtype=np.uint64).view(np.int64), owner[first]
+    order = np.lexsort((first, region, of))
+    new = np.r_[True, (np.diff(region[order]) != 0) | (np.diff(of[order]) != 0)] if len(order) else np.zeros(0, dtype=bool)
+    once, start = order[new], first - (ends - sizes)[of]
+    later = np.diff(np.r_[np.flatnonzero(new), len(order)]) - 1
+    more = pa.ListArray.from_arrays(np.r_[0, np.cumsum(later)].astype(np.int32), start[order[~new]], mask=pa.array(later == 0))
+    return {"gram": grams[places[first[once]]].view(np.int64), "region": region[once], "key": np.array(keys, dtype=np.int64)[of[once]],
+            "start": start[once], "more": more, "strings": count[once]}
 
 
 def _find_regions(length: int):
@@ -148,11 +159,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), text.alias("text"))
-    regions = rows.select("key", "text").mapInArrow(_find_regions(length), "gram long, region long, key long, start long, strings long")
+    regions = rows.select("key", "text").mapInArrow(_find_regions(length), REGION)
     same = Window.partitionBy("gram", "region").orderBy("key", "start")
     gram = Window.partitionBy("gram")
     ranked = regions.repartition("gram").select("*", F.row_number().over(same).alias("place"), F.lead("key").over(same).isNull().alias("end"))
-    marked = ranked.select("*", ((F.col("place") == 1) & F.col("end")).alias("alone"),
+    marked = ranked.select("*", ((F.col("place") == 1) & F.col("end") & F.col("more").isNull()).alias("alone"),
                            (F.min("region").over(gram) != F.max("region").over(gram)).alias("mixed"))
     shared = store(marked.where("mixed OR NOT alone").drop("region", "end"), "shared-regions")
 
@@ -162,7 +173,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     once = packed.join(edges, "key").select("key", "text", "parts").mapInArrow(_cut_regions(length), "gram long, key long, start long, alone boolean, text binary")
     partly = (once.repartition("gram").sortWithinPartitions("gram")
               .mapInArrow(_compare_strings(length), "key long, start long, stop long"))
-    whole = shared.where("NOT alone").select("key", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop"))
+    starts = F.concat(F.array("start"), F.coalesce("more", F.array().cast("array<long>")))
+    whole = (shared.where("NOT alone").select("key", "strings", F.explode(starts).alias("start"))
+             .select("key", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop")))
     spans = whole.union(partly).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return packed.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, kept binary, removed array<struct<start: long, stop: long>>")
