@@ -1,10 +1,10 @@
-"""Stock jobs: ageing of unsold stock, daily stock on hand, sell-through per product, and demand missed while out of stock."""
+"""Stock jobs: ageing of unsold stock, daily stock on hand, sell-through, demand missed while out of stock, and where to hold stock."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart.functions.dates import days_between, utc_date
@@ -17,6 +17,7 @@ from retail_mart.sources.tables import read_source
 
 # Age bands of unsold stock, as (label, first day, last day) with the last band open-ended.
 AGE_BANDS = (("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("181-365", 181, 365), ("366+", 366, None))
+EARTH_RADIUS_KM = 6371.0
 
 
 def distinct_units(inventory: DataFrame) -> DataFrame:
@@ -181,3 +182,37 @@ def stockout_missed_demand(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_
         "inventory_item_id", "product_id", "received_at", "sold_at").distinct()
     events = mdl.staged_models(spark, root, cutoff, as_of)["stg_events"]
     return count_missed_views(out_of_stock(units, cutoff, as_of), events)
+
+
+def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Great-circle distance between two places in degrees."""
+    half = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2) + (
+        F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2))
+    return F.asin(F.sqrt(F.least(half, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
+
+
+def nearest_centres(lines: DataFrame, customers: DataFrame, products: DataFrame, centres: DataFrame) -> DataFrame:
+    """For each product sold, how far its buyers are from its own centre, and which centre is nearest to them all.
+
+    Each of ``lines`` (``product_id``, ``customer_id``) counts once; those without a product or without a customer of known place are left out. A
+    product's own centre is NULL if the catalogue has none or one that is not in ``centres``. Every line meets every centre, of
+    which a shop has few; sums are taken in each task before any shuffle, as decimals, so equal runs give equal results.
+    """
+    places = customers.where("latitude IS NOT NULL AND longitude IS NOT NULL").select("customer_id", "latitude", "longitude")
+    sites = centres.select(F.col("distribution_center_id").alias("site"), F.col("latitude").alias("site_lat"), F.col("longitude").alias("site_lon"))
+    km = distance_km(F.col("latitude"), F.col("longitude"), F.col("site_lat"), F.col("site_lon"))
+    sums = (lines.where("product_id IS NOT NULL").select("product_id", "customer_id").join(places, "customer_id").crossJoin(sites)
+            .groupBy("product_id", "site").agg(F.count(F.lit(1)).alias("items"), F.sum(km.cast("decimal(18,9)")).cast("double").alias("km")))
+    own = F.col("site") == F.col("distribution_center_id")
+    return (sums.join(products.select("product_id", "distribution_center_id"), "product_id", "left")
+            .groupBy("product_id").agg(
+                F.max("items").alias("items"), F.max(F.when(own, F.col("site"))).alias("distribution_center_id"),
+                F.max(F.when(own, F.col("km"))).alias("km"), F.min(F.struct("km", "site")).alias("best"))
+            .select("product_id", "items", "distribution_center_id", "km", F.col("best.site").alias("best_center_id"), F.col("best.km").alias("best_km")))
+
+
+def stock_placement(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The distribution centre nearest to the buyers of each product, by its shipped lines, to decide where to hold its stock."""
+    models = mdl.staged_models(spark, root, cutoff, as_of)
+    shipped = mdl.fact_lines(models).where("days_to_ship IS NOT NULL")
+    return nearest_centres(shipped, models["stg_users"], models["stg_products"], models["stg_distribution_centers"])

@@ -557,6 +557,21 @@ FROM (SELECT * FROM spans WHERE f < s) p LEFT JOIN stg_events v
 GROUP BY p.product_id, f, s
 """
 
+STOCK_PLACEMENT_SQL = W + """
+, sums AS (
+    SELECT f.product_id, c.distribution_center_id AS site, COUNT(*) AS items,
+           SUM(2 * 6371 * ASIN(LEAST(1, SQRT(
+               POW(SIN(RADIANS(c.latitude - u.latitude) / 2), 2)
+               + COS(RADIANS(u.latitude)) * COS(RADIANS(c.latitude)) * POW(SIN(RADIANS(c.longitude - u.longitude) / 2), 2))))) AS km
+    FROM fct_order_items f JOIN stg_users u USING (customer_id) CROSS JOIN stg_distribution_centers c
+    WHERE f.product_id IS NOT NULL AND f.days_to_ship IS NOT NULL AND u.latitude IS NOT NULL AND u.longitude IS NOT NULL
+    GROUP BY ALL),
+best AS (SELECT * FROM sums QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY km, site) = 1)
+SELECT b.product_id, b.items, o.site AS distribution_center_id, o.km, b.site AS best_center_id, b.km AS best_km
+FROM best b LEFT JOIN stg_products p USING (product_id)
+LEFT JOIN sums o ON o.product_id = b.product_id AND o.site = p.distribution_center_id
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_orders": INGEST_ORDERS_SQL,
     "ingest_order_items": INGEST_ORDER_ITEMS_SQL,
@@ -628,6 +643,7 @@ REFERENCE_SQL: dict[str, str] = {
     "order_last_touch": ORDER_LAST_TOUCH_SQL,
     "order_status_history": ORDER_STATUS_HISTORY_SQL,
     "stockout_missed_demand": STOCKOUT_MISSED_DEMAND_SQL,
+    "stock_placement": STOCK_PLACEMENT_SQL,
     "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
     "sell_through_by_category": SELL_THROUGH_BY_CATEGORY_SQL,
     "metric_gross_revenue": _metric_sql("gross_revenue"),

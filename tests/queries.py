@@ -69,6 +69,7 @@ QUERIES = {
     "order_last_touch": clickstream.order_last_touch,
     "order_status_history": history.order_status_history,
     "stockout_missed_demand": inventory.stockout_missed_demand,
+    "stock_placement": inventory.stock_placement,
     "basket_size_distribution": reports.basket_size_distribution,
     "stream_ingest_events": stream_events.stream_ingest_events,
     "stream_stg_events": stream_events.stream_stg_events,
