@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart.functions.dates import utc_date
@@ -252,3 +252,33 @@ def order_last_touch(spark, root, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) ->
     orders = orders_from_fact(mdl.fact_lines(models)).select("order_id", "customer_id", "gross_revenue")
     timed = orders.join(models["stg_orders"].select("order_id", "ordered_at"), "order_id")
     return credit_last_touch(timed, models["stg_events"]).drop("ordered_at")
+
+
+def product_views(events: DataFrame) -> DataFrame:
+    """Views of product pages: ``product_id``, ``event_at``, ``event_id``, ``session_id``.
+
+    A page is ``/product/`` and the product's id, whatever query string follows.
+    """
+    page = F.substring_index("uri", "?", 1)
+    product = F.regexp_extract(page, "^/product/([0-9]+)$", 1).try_cast("long")
+    return (events.where("event_type = 'product'").select(product.alias("product_id"), page.alias("page"), "event_at", "event_id", "session_id")
+            .where(F.col("page") == F.concat(F.lit("/product/"), F.col("product_id").cast("string"))).drop("page"))
+
+
+def abandoned_carts(events: DataFrame, products: DataFrame, decided: Column) -> DataFrame:
+    """Sessions in which a signed-in customer filled a cart and then bought nothing for 24 hours, in any session.
+
+    ``carted_at`` is the customer's last cart event of the session; ``decided`` is a condition on it that says which carts to judge.
+    ``product_ids`` are the known products viewed in the session until then, in order and without repeats. Copies of an event change nothing.
+    """
+    signed_in = events.where("customer_id IS NOT NULL")
+    carts = signed_in.where("event_type = 'cart'").groupBy("session_id", "customer_id").agg(F.max("event_at").alias("carted_at")).where(decided)
+    bought = signed_in.where("event_type = 'purchase'").select("customer_id", "event_at", "event_id", F.col("event_at").alias("bought_at"))
+    # The last purchase before the day is over is the only one to look at: it was made either after the cart or before it.
+    judged = with_latest_before(carts.withColumn("until", F.col("carted_at") + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND")), bought,
+                                "customer_id", "until", "event_at", "event_id", ["bought_at"])
+    left = judged.where("bought_at IS NULL OR bought_at < carted_at").drop("bought_at", "until")
+    views = product_views(events).join(products.select("product_id"), "product_id", "left_semi").select(
+        F.col("session_id").alias("viewed_in"), "product_id", F.col("event_at").alias("viewed_at"))
+    seen = left.join(views, (F.col("session_id") == F.col("viewed_in")) & (F.col("viewed_at") <= F.col("carted_at")), "left")
+    return seen.groupBy("session_id", "customer_id", "carted_at").agg(F.sort_array(F.collect_set("product_id")).alias("product_ids"))

@@ -12,6 +12,7 @@ from retail_mart.functions.money import msum, ratio
 from retail_mart.operators.sequences import with_latest_before, with_next, with_running_sum
 from retail_mart.operators.staging import stg_inventory_items
 from retail_mart.plans import models as mdl
+from retail_mart.plans.clickstream import product_views
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, as_utc
 from retail_mart.sources.tables import read_source
 
@@ -157,14 +158,10 @@ def out_of_stock(units: DataFrame, first, last) -> DataFrame:
 def count_missed_views(spans: DataFrame, events: DataFrame) -> DataFrame:
     """``spans`` with ``missed_views`` and ``missed_sessions``: distinct views of the product's page meanwhile, and their sessions.
 
-    A page is ``/product/`` and the product's id, whatever query string follows. A view belongs to the product's latest span that
+    A view belongs to the product's latest span that
     began before it, if that has not ended.
     """
-    page = F.substring_index("uri", "?", 1)
-    product = F.regexp_extract(page, "^/product/([0-9]+)$", 1).try_cast("long")
-    views = (events.where("event_type = 'product'").select(product.alias("product_id"), page.alias("page"), "event_at", "event_id", "session_id")
-             .where(F.col("page") == F.concat(F.lit("/product/"), F.col("product_id").cast("string"))).drop("page"))
-    placed = with_latest_before(views, spans, "product_id", "event_at", "out_from", "out_from", ["out_from", "out_until"])
+    placed = with_latest_before(product_views(events), spans, "product_id", "event_at", "out_from", "out_from", ["out_from", "out_until"])
     missed = placed.where(F.col("out_from").isNotNull() & (F.col("out_until").isNull() | (F.col("event_at") < F.col("out_until"))))
     per_session = missed.groupBy("product_id", "out_from", "session_id").agg(F.count_distinct("event_id").alias("views"))
     counts = per_session.groupBy("product_id", "out_from").agg(F.sum("views").alias("views"), F.count("session_id").alias("sessions"))

@@ -557,6 +557,18 @@ FROM (SELECT * FROM spans WHERE f < s) p LEFT JOIN stg_events v
 GROUP BY p.product_id, f, s
 """
 
+ABANDONED_CARTS_SQL = W + f"""
+, carts AS (
+    SELECT session_id, customer_id, MAX(event_at) AS carted_at FROM stg_events
+    WHERE event_type = 'cart' AND customer_id IS NOT NULL GROUP BY ALL HAVING MAX(event_at) <= {AS_OF} - INTERVAL 24 HOURS)
+SELECT session_id, customer_id, carted_at, COALESCE((
+    SELECT LIST(DISTINCT product_id ORDER BY product_id) FROM stg_events v JOIN stg_products p ON split_part(v.uri, '?', 1) = '/product/' || p.product_id
+    WHERE v.session_id = c.session_id AND v.event_type = 'product' AND v.event_at <= c.carted_at), []) AS product_ids
+FROM carts c WHERE NOT EXISTS (
+    SELECT 1 FROM stg_events b WHERE b.customer_id = c.customer_id AND b.event_type = 'purchase'
+    AND b.event_at >= c.carted_at AND b.event_at < c.carted_at + INTERVAL 24 HOURS)
+"""
+
 STOCK_PLACEMENT_SQL = W + """
 , sums AS (
     SELECT f.product_id, c.distribution_center_id AS site, COUNT(*) AS items,
@@ -636,6 +648,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_stg_events": _select_model("stg_events"),
     "stream_event_counts_hourly": STREAM_EVENT_COUNTS_HOURLY_SQL,
     "stream_session_summary": SESSION_SUMMARY_SELECT_SQL,
+    "stream_abandoned_carts": ABANDONED_CARTS_SQL,
     "stream_revenue_daily": STREAM_REVENUE_DAILY_SQL,
     "stream_fact_upsert": FACT_REPEATS_COLLAPSED_SQL,
     "incremental_fact_merge": FACT_REPEATS_COLLAPSED_SQL,

@@ -1,13 +1,14 @@
-"""Clickstream streams: raw ingestion, staging, hourly counts and session summaries."""
+"""Clickstream streams: raw ingestion, staging, hourly counts, session summaries and abandoned carts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_mart.functions.dates import utc_date, utc_hour
 from retail_mart.operators.staging import stg_events
-from retail_mart.plans.clickstream import dedup_events, summarise_sessions
+from retail_mart.plans.clickstream import abandoned_carts, dedup_events, summarise_sessions
+from retail_mart.plans.models import staged_models
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, as_utc, ensure_checkpoint_dir
 from retail_mart.sources import store
 from retail_mart.sources.tables import EVENTS_SCHEMA
@@ -162,3 +163,40 @@ def stream_session_summary(spark: SparkSession, root: str, warehouse: str | None
     if summaries is None:
         return summarise_sessions(spark.read.parquet(staged_table).select(*STAGED_COLUMNS).limit(0))
     return summaries.drop("bucket")
+
+
+def stream_abandoned_carts(spark: SparkSession, root: str, warehouse: str | None = None, cutoff=DEFAULT_CUTOFF,
+                           as_of=DEFAULT_AS_OF, lateness_days: int = 3, session_days: int = 7) -> DataFrame:
+    """Customers who filled a cart and bought nothing within a day, with the products they viewed, found as events arrive.
+
+    A cart is judged once its 24 hours and ``lateness_days`` more for late events have passed, and is then stored for good: no later
+    run reports it again, and a batch repeated after a restart adds nothing. Each batch reads the staged events from
+    ``session_days`` before the last stored cart on; older ones are never looked at again, so a session must not last longer.
+    Carts still waiting when the input runs out are reported too, by what is known then, but not stored: the next run judges them. Carts
+    of the last 24 hours before ``as_of`` are left out.
+    """
+    base = state_root(spark, root, warehouse)
+    staged_table, table = _staged_table(spark, root, warehouse, cutoff, as_of), f"{base}/abandoned_carts"
+    products = staged_models(spark, root, cutoff, as_of)["stg_products"]
+    last = F.lit(as_utc(as_of)) - F.expr("INTERVAL 24 HOURS")
+
+    def unreported(until: Column) -> DataFrame:
+        events, decided = spark.read.parquet(staged_table), F.col("carted_at") <= until
+        stored = store.read_keyed(spark, table)
+        newest = None if stored is None else stored.agg(F.unix_micros(F.max("carted_at"))).first()[0]
+        if newest is None:
+            return abandoned_carts(events, products, decided)
+        since = F.timestamp_micros(F.lit(newest))
+        recent = events.where(F.col(store.PARTITION_DATE) >= F.date_sub(utc_date(since), session_days))
+        return abandoned_carts(recent, products, decided & (F.col("carted_at") > since)).join(stored, ["session_id", "customer_id"], "left_anti")
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.unix_micros(F.max("event_at"))).first()[0]
+        if newest is not None:
+            passed = F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {24 * (lateness_days + 1)} HOURS")
+            store.merge_by_key(spark, table, unreported(F.least(passed, last)), ["session_id", "customer_id"], "carted_on", utc_date(F.col("carted_at")))
+
+    ensure_checkpoint_dir(spark)
+    run_available(_staged_as_stream(spark, staged_table).writeStream.foreachBatch(judge), f"{base}/_checkpoints/abandoned_carts")
+    waiting, stored = unreported(last), store.read_keyed(spark, table)
+    return waiting if stored is None else stored.select(*waiting.columns).unionByName(waiting)

@@ -75,6 +75,7 @@ QUERIES = {
     "stream_stg_events": stream_events.stream_stg_events,
     "stream_event_counts_hourly": stream_events.stream_event_counts_hourly,
     "stream_session_summary": stream_events.stream_session_summary,
+    "stream_abandoned_carts": stream_events.stream_abandoned_carts,
     "stream_revenue_daily": stream_facts.stream_revenue_daily,
     "stream_fact_upsert": stream_facts.stream_fact_upsert,
     "incremental_fact_merge": stream_facts.incremental_fact_merge,
@@ -106,5 +107,5 @@ STORING = {
     "fct_order_items", "fact_tests", "fct_orders", "dim_customers", "events_dedup",
     "stream_ingest_events", "stream_stg_events", "stream_event_counts_hourly", "stream_session_summary",
     "stream_revenue_daily", "stream_fact_upsert", "incremental_fact_merge",
-    "reporting_mart", "order_status_history",
+    "reporting_mart", "order_status_history", "stream_abandoned_carts",
 }

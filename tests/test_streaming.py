@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
+from datetime import datetime, timedelta, timezone
 
 from conftest import folder, same_rows
 from pyspark.sql import functions as F
 
 from retail_mart.plans import clickstream, ingestion
 from retail_mart.plans import models as mdl
+from retail_mart.sources import store
 from retail_mart.streaming import events as se
 from retail_mart.streaming import facts as sf
-from retail_mart.streaming.common import run_available
+from retail_mart.streaming.common import run_available, state_root
 
 
 def split_source(spark, src_root: str, dst_root: str, table: str, pieces: int) -> None:
@@ -95,3 +98,36 @@ def test_hourly_counts_forget_closed_hours_during_a_run(spark, scratch):
     expected = se.hourly_counts(mdl.staged_models(spark, root)["stg_events"])
     ok, message = same_rows([tuple(r) for r in whole.collect()], [tuple(r) for r in expected.collect()])
     assert ok, message
+
+
+def test_abandoned_carts_are_reported_once_however_events_arrive(spark, scratch):
+    """Made-up events in three deliveries: each run equals a plain search over what has arrived, and stored carts stay as they are."""
+    rng = random.Random(3)
+    start = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    events = []
+    for session in range(240):
+        customer, at = rng.choice([17, 17, 1, 2, 3, None]), start + timedelta(minutes=session * 150)
+        for step in range(rng.randint(1, 6)):
+            kind = rng.choice(["product", "product", "cart", "purchase"] if session % 3 else ["product", "cart"])
+            page = f"/product/{rng.randint(1, 9)}" + rng.choice(["", "?ref=mail", "/"]) if kind == "product" else f"/{kind}"
+            events.append((len(events), customer, step, f"s{session}", at + timedelta(minutes=step), kind, page))
+    columns = "id long, user_id long, sequence_number long, session_id string, created_at timestamp, event_type string, uri string"
+    root = os.path.join(scratch, "src")
+    spark.range(1, 8).selectExpr("id", *[f"'x' AS {c}" for c in ("name", "brand", "category", "department", "sku")], "1.0D AS cost",
+                                 "1.0D AS retail_price", "1L AS distribution_center_id").write.parquet(f"{root}/products.parquet")
+    arrived, stored = [], set()
+    for part in (events[:300], events[290:570] + events[590:600], events[570:590] + events[600:]):  # copies, and events up to a day late
+        arrived += part
+        (spark.createDataFrame(part, columns).select("*", *[F.lit("x").alias(c) for c in ("ip_address", "city", "state", "postal_code", "browser", "traffic_source")])
+         .coalesce(1).write.mode("append").parquet(f"{root}/web_events.parquet"))
+        expected = set()
+        for session, customer in {(e[3], e[1]) for e in arrived if e[5] == "cart" and e[1]}:
+            carted = max(e[4] for e in arrived if e[3] == session and e[5] == "cart")
+            if not any(e[1] == customer and e[5] == "purchase" and carted <= e[4] < carted + timedelta(days=1) for e in arrived):
+                pages = {e[6].split("?")[0] for e in arrived if e[3] == session and e[5] == "product" and e[4] <= carted}
+                expected.add((session, customer, carted, tuple(p for p in range(1, 8) if f"/product/{p}" in pages)))
+        found = [(r[0], r[1], r[2].astimezone(timezone.utc), tuple(r[3])) for r in se.stream_abandoned_carts(spark, root, warehouse=scratch).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+        kept = {r[0] for r in store.read_keyed(spark, f"{state_root(spark, root, scratch)}/abandoned_carts").select("session_id").collect()}
+        assert stored < kept < {f[0] for f in found}
+        stored = kept
