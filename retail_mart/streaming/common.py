@@ -16,9 +16,14 @@ from retail_mart.sources.tables import SOURCE_FILES, source_path
 # or output layout bumps it, so a new build starts fresh state instead of resuming incompatible state.
 STATE_LAYOUT = "v3"
 
+# Source files that a micro-batch takes at once. Every batch has costs of its own, such as reading the tables that it is joined
+# with and the stored table that it is merged into, so a long history is read in few large batches.
+BATCH_BYTES = 1 << 30
+ONE_FILE = 1
 
-def stream_source(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A source table read as a file stream in file order, one file per micro-batch by default.
+
+def stream_source(spark: SparkSession, root: str, name: str, schema, batch_bytes: int | None = None) -> DataFrame:
+    """A source table read as a file stream in file order, in micro-batches of about ``batch_bytes`` (``BATCH_BYTES``) and at least one file.
 
     The path is given as a glob so that a single-file table and a folder of files both work. A source that lacks a column
     staging reads, or has it mistyped, stops the job before its stream starts.
@@ -28,7 +33,7 @@ def stream_source(spark: SparkSession, root: str, name: str, schema, files_per_b
     stem = SOURCE_FILES.get(name, name)
     path = f"{root.rstrip('/')}/{stem}.parque[t]"
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
             .parquet(path))
 
 

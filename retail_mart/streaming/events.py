@@ -12,7 +12,7 @@ from retail_mart.plans.models import staged_models
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, as_utc, ensure_checkpoint_dir
 from retail_mart.sources import store
 from retail_mart.sources.tables import EVENTS_SCHEMA
-from retail_mart.streaming.common import run_available, state_root, stream_source
+from retail_mart.streaming.common import BATCH_BYTES, ONE_FILE, run_available, state_root, stream_source
 
 STAGED_COLUMNS = [
     "event_id", "customer_id", "session_id", "sequence_number", "event_type", "uri", "browser",
@@ -38,16 +38,16 @@ def stream_ingest_events(spark: SparkSession, root: str, warehouse: str | None =
     return spark.read.parquet(table).select(*EVENTS_SCHEMA.fieldNames())
 
 
-def staged_events_stream(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The clickstream staged as it arrives; ``as_of`` is fixed for the whole run."""
-    source = stream_source(spark, root, "events", EVENTS_SCHEMA)
+def staged_events_stream(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, batch_bytes: int = ONE_FILE) -> DataFrame:
+    """The clickstream staged as it arrives, a file at a time by default; ``as_of`` is fixed for the whole run."""
+    source = stream_source(spark, root, "events", EVENTS_SCHEMA, batch_bytes)
     return stg_events(source.where(F.col("created_at") >= F.lit(as_utc(cutoff))), as_of)
 
 
 def _staged_table(spark, root, warehouse, cutoff, as_of) -> str:
     base = state_root(spark, root, warehouse)
     table = f"{base}/stg_events"
-    rows = staged_events_stream(spark, root, cutoff, as_of).withColumn(
+    rows = staged_events_stream(spark, root, cutoff, as_of, BATCH_BYTES).withColumn(
         store.PARTITION_DATE, utc_date(F.col("event_at")))
     writer = rows.writeStream.format("parquet").partitionBy(store.PARTITION_DATE).outputMode("append")
     run_available(writer, f"{base}/_checkpoints/stg_events", table)
@@ -61,7 +61,6 @@ def stream_stg_events(spark: SparkSession, root: str, warehouse: str | None = No
     return spark.read.parquet(table).select(*STAGED_COLUMNS)
 
 
-
 def _staged_as_stream(spark: SparkSession, table: str) -> DataFrame:
     """The stored staged-events table (a file-sink folder) read back as a stream.
 
@@ -73,11 +72,13 @@ def _staged_as_stream(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Batch form of the hourly counts over deduplicated staged events."""
-    return (events.groupBy(utc_hour(F.col("event_at")).alias("window_start"), "event_type")
-            .agg(F.count_distinct("event_id").alias("events"),
-                 F.count_distinct("session_id").alias("sessions"),
-                 F.count_distinct(F.when(F.col("customer_id").isNotNull(), F.col("event_id"))).alias("signed_in_events")))
+    """Batch form of the hourly counts over staged events; copies of an event count once."""
+    once = events.groupBy(utc_hour(F.col("event_at")).alias("window_start"), "event_type", "session_id", "event_id").agg(
+        F.max(F.col("customer_id").isNotNull()).alias("signed"))
+    per_session = once.groupBy("window_start", "event_type", "session_id").agg(
+        F.count("event_id").alias("n"), F.count_if(F.col("signed") & F.col("event_id").isNotNull()).alias("signed"))
+    return per_session.groupBy("window_start", "event_type").agg(
+        F.sum("n").alias("events"), F.count("session_id").alias("sessions"), F.sum("signed").alias("signed_in_events"))
 
 
 def hourly_counts_stream(events: DataFrame, lateness: str = "3 days") -> DataFrame:
@@ -97,35 +98,36 @@ def hourly_counts_stream(events: DataFrame, lateness: str = "3 days") -> DataFra
 
 def stream_event_counts_hourly(spark: SparkSession, root: str, warehouse: str | None = None,
                                cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF,
-                               lateness: str = "3 days") -> DataFrame:
+                               lateness: str = "3 days", batch_bytes: int = 128 << 20) -> DataFrame:
     """Hourly event, session and signed-in counts per event type over the staged clickstream stream.
 
-    Events are taken file by file as they arrived, so that hours close, and their state goes, while a long history is still
+    Events are taken in batches as they arrived, so that hours close, and their state goes, while a long history is still
     being read. In append mode each hour is written once, after its lateness allowance has passed. Hours still inside the allowance
-    when the input runs out are reported from the stored staged events (only rows from the open hours are read).
+    when the input runs out are reported from the stored staged events. So are days that got events after their hours had closed, as when
+    an older file is delivered again or late: they are known by having more staged events than were counted.
     """
     base = state_root(spark, root, warehouse)
     table = f"{base}/event_counts_hourly"
-    counts = hourly_counts_stream(staged_events_stream(spark, root, cutoff, as_of), lateness)
+    counts = hourly_counts_stream(staged_events_stream(spark, root, cutoff, as_of, batch_bytes), lateness)
     run_available(counts.writeStream.format("parquet").outputMode("append"), f"{base}/_checkpoints/event_counts_hourly", table)
     # Staged afterwards, so that it has all that the counts have seen.
-    staged_table = _staged_table(spark, root, warehouse, cutoff, as_of)
+    staged = spark.read.parquet(_staged_table(spark, root, warehouse, cutoff, as_of))
     closed = spark.read.parquet(table) if store.path_exists(spark, table) else None
-    staged = spark.read.parquet(staged_table).select(*STAGED_COLUMNS)
-    if closed is None:
-        return hourly_counts(staged)
-    last_closed = closed.agg(F.max("window_start")).collect()[0][0]
+    last_closed = None if closed is None else closed.agg(F.max("window_start")).collect()[0][0]
     if last_closed is None:
         return hourly_counts(staged)
-    # Open hours: everything after the last hour the stream has finalised. The date predicate prunes
-    # the staged table's day partitions; the time predicate then selects the open hours.
+    # Open hours: everything after the last hour the stream has finalised.
     tail_start = F.lit(last_closed) + F.expr("INTERVAL 1 HOUR")
-    recent = (spark.read.parquet(staged_table)
-              .where(F.col(store.PARTITION_DATE) >= utc_date(tail_start))
-              .select(*STAGED_COLUMNS))
-    tail = hourly_counts(recent.where(F.col("event_at") >= tail_start))
-    return closed.select("window_start", "event_type", "events", "sessions", "signed_in_events").unionByName(
-        tail.select("window_start", "event_type", "events", "sessions", "signed_in_events"))
+    day = F.col(store.PARTITION_DATE)
+    counted = closed.groupBy(utc_date(F.col("window_start")).alias("day")).agg(F.sum("events").alias("counted"))
+    present = (staged.where((day <= utc_date(tail_start)) & (F.col("event_at") < tail_start)).select(day.alias("day"), "event_id").distinct()
+               .groupBy("day").agg(F.count("event_id").alias("present")))
+    behind = [r[0] for r in present.join(counted, "day", "left").where(~F.col("present").eqNullSafe(F.col("counted"))).select("day").collect()]
+    # Conditions on the date prune the staged table's day partitions.
+    again = staged.where(((day >= utc_date(tail_start)) & (F.col("event_at") >= tail_start)) | day.isin(behind))
+    columns = ["window_start", "event_type", "events", "sessions", "signed_in_events"]
+    final = closed.where(~utc_date(F.col("window_start")).isin(behind))
+    return final.select(*columns).unionByName(hourly_counts(again).select(*columns))
 
 
 def stream_session_summary(spark: SparkSession, root: str, warehouse: str | None = None,

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from conftest import folder, same_rows
 from pyspark.sql import functions as F
 
 from retail_mart.plans import clickstream, ingestion
 from retail_mart.plans import models as mdl
 from retail_mart.sources import store
+from retail_mart.streaming import common
 from retail_mart.streaming import events as se
 from retail_mart.streaming import facts as sf
 from retail_mart.streaming.common import run_available, state_root
@@ -30,6 +33,12 @@ def split_source(spark, src_root: str, dst_root: str, table: str, pieces: int) -
         part.coalesce(1).write.mode("append").parquet(f"{dst_root}/{table}.parquet")
 
 
+@pytest.fixture
+def file_by_file(monkeypatch):
+    monkeypatch.setattr(common, "BATCH_BYTES", common.ONE_FILE)
+
+
+@pytest.mark.usefixtures("file_by_file")
 def test_events_stream_restart_equals_batch(spark, scratch):
     src = folder("odd")
     root = os.path.join(scratch, "src")
@@ -48,6 +57,7 @@ def test_events_stream_restart_equals_batch(spark, scratch):
     assert ok, msg
 
 
+@pytest.mark.usefixtures("file_by_file")
 def test_fact_upsert_over_several_batches(spark, scratch):
     src = folder("odd")
     root = os.path.join(scratch, "src")
@@ -131,3 +141,21 @@ def test_abandoned_carts_are_reported_once_however_events_arrive(spark, scratch)
         kept = {r[0] for r in store.read_keyed(spark, f"{state_root(spark, root, scratch)}/abandoned_carts").select("session_id").collect()}
         assert stored < kept < {f[0] for f in found}
         stored = kept
+
+
+def test_hours_that_get_events_after_closing_are_counted_again(spark, scratch):
+    """Made-up events of 40 days in four files, the oldest of which arrives last: no hour lacks them."""
+    root = os.path.join(scratch, "src")
+    rows = spark.range(4000).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("user_id"), F.lit(1).cast("long").alias("sequence_number"),
+        F.concat(F.lit("s"), F.floor(F.col("id") / 4)).alias("session_id"), F.timestamp_seconds(1735689600 + F.col("id") * 864).alias("created_at"),
+        *[F.lit("x").alias(c) for c in ("ip_address", "city", "state", "postal_code", "browser", "traffic_source", "uri")],
+        F.when(F.col("id") % 5 == 0, "cart").otherwise("product").alias("event_type"))
+    for k in (1, 2, 3, 0):
+        rows.where(F.floor(F.col("id") / 1000) == k).coalesce(1).write.mode("append").parquet(f"{root}/web_events.parquet")
+        time.sleep(0.01)  # a later file has a later time
+    counts = se.stream_event_counts_hourly(spark, root, warehouse=scratch, batch_bytes=1)
+    assert counts.agg(F.sum("events")).first()[0] == 4000
+    expected = se.hourly_counts(mdl.staged_models(spark, root)["stg_events"])
+    ok, message = same_rows([tuple(r) for r in counts.collect()], [tuple(r) for r in expected.collect()])
+    assert ok, message
