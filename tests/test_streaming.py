@@ -159,3 +159,36 @@ def test_hours_that_get_events_after_closing_are_counted_again(spark, scratch):
     expected = se.hourly_counts(mdl.staged_models(spark, root)["stg_events"])
     ok, message = same_rows([tuple(r) for r in counts.collect()], [tuple(r) for r in expected.collect()])
     assert ok, message
+
+
+def made_up_shop(spark, root: str, files: int = 4) -> None:
+    """A made-up shop with one order line and two events a day, both delivered in several files."""
+    day = F.timestamp_seconds(1735689600 + F.col("id") * 86400)
+    ids = spark.range(1, 41)
+    none = F.lit(None).cast("timestamp")
+    ids.select(F.col("id").alias("order_id"), F.col("id").alias("user_id"), F.lit("Complete").alias("status"), F.lit("F").alias("gender"),
+               day.alias("created_at"), *[none.alias(c) for c in ("returned_at", "shipped_at", "delivered_at")],
+               F.lit(1).cast("long").alias("num_of_item")).write.parquet(f"{root}/shop_orders.parquet")
+    ids.select("id", F.lit(1).cast("long").alias("product_id"), day.alias("created_at"), none.alias("sold_at"),
+               F.lit(2.0).alias("cost")).write.parquet(f"{root}/inventory_items.parquet")
+    ids.limit(1).selectExpr("id", *[f"'x' AS {c}" for c in ("name", "brand", "category", "department", "sku")], "1.0D AS cost",
+                            "1.0D AS retail_price", "1L AS distribution_center_id").write.parquet(f"{root}/products.parquet")
+    lines = ids.select("id", F.col("id").alias("order_id"), F.col("id").alias("user_id"), F.lit(1).cast("long").alias("product_id"),
+                       F.col("id").alias("inventory_item_id"), F.lit("Complete").alias("status"), day.alias("created_at"),
+                       *[none.alias(c) for c in ("shipped_at", "delivered_at", "returned_at")], F.lit(5.0).alias("sale_price"))
+    events = ids.select(F.explode(F.array(F.col("id") * 2, F.col("id") * 2 + 1)).alias("event"), "id").select(
+        F.col("event").alias("id"), F.col("id").alias("user_id"), (F.col("event") % 2).alias("sequence_number"),
+        F.concat(F.lit("s"), "id").alias("session_id"), day.alias("created_at"), *[F.lit("x").alias(c) for c in (
+            "ip_address", "city", "state", "postal_code", "browser", "traffic_source", "uri")], F.lit("cart").alias("event_type"))
+    lines.repartition(files, "id").write.parquet(f"{root}/order_items.parquet")
+    events.repartition(files, "id").write.parquet(f"{root}/web_events.parquet")
+
+
+@pytest.mark.parametrize(("job", "rows", "log"), [
+    (sf.stream_revenue_daily, 40, "revenue_daily/parts"),
+])
+def test_small_files_of_a_history_are_taken_together(spark, scratch, job, rows, log):
+    root = os.path.join(scratch, "src")
+    made_up_shop(spark, root)
+    assert job(spark, root, warehouse=scratch).count() == rows
+    assert len(store.list_children(spark, f"{state_root(spark, root, scratch)}/{log}")) == 1  # a batch adds an entry
