@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from retail_mart.functions.dates import utc_date
 from retail_mart.settings import shared_dir
 from retail_mart.sources.schema import require_sources
 from retail_mart.sources.store import path_exists
@@ -37,6 +39,16 @@ def stream_source(spark: SparkSession, root: str, name: str, schema, batch_bytes
             .parquet(path))
 
 
+def gather_days(source: DataFrame, at: str) -> DataFrame:
+    """Rows of a stream source brought together by the UTC date of ``at``, so that a batch writes few files a day, by many tasks.
+
+    A day goes to one task for every million rows or file that it arrives in, up to 16, so a large day is split.
+    """
+    tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = F.pmod(F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / 1_000_000)), F.lit(16))
+    return source.select("*", piece.alias("__piece")).repartition(tasks, utc_date(F.col(at)), "__piece").drop("__piece")
+
+
 def state_root(spark: SparkSession, root: str, warehouse: str | None = None) -> str:
     """Folder for a stream's stored tables and checkpoints, tied to the source folder it reads.
 

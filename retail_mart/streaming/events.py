@@ -12,7 +12,7 @@ from retail_mart.plans.models import staged_models
 from retail_mart.settings import DEFAULT_AS_OF, DEFAULT_CUTOFF, as_utc, ensure_checkpoint_dir
 from retail_mart.sources import store
 from retail_mart.sources.tables import EVENTS_SCHEMA
-from retail_mart.streaming.common import BATCH_BYTES, ONE_FILE, run_available, state_root, stream_source
+from retail_mart.streaming.common import ONE_FILE, gather_days, run_available, state_root, stream_source
 
 STAGED_COLUMNS = [
     "event_id", "customer_id", "session_id", "sequence_number", "event_type", "uri", "browser",
@@ -47,8 +47,9 @@ def staged_events_stream(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF,
 def _staged_table(spark, root, warehouse, cutoff, as_of) -> str:
     base = state_root(spark, root, warehouse)
     table = f"{base}/stg_events"
-    rows = staged_events_stream(spark, root, cutoff, as_of, BATCH_BYTES).withColumn(
-        store.PARTITION_DATE, utc_date(F.col("event_at")))
+    source = stream_source(spark, root, "events", EVENTS_SCHEMA)
+    arriving = gather_days(source.where(F.col("created_at").between(F.lit(as_utc(cutoff)), F.lit(as_utc(as_of)))), "created_at")
+    rows = stg_events(arriving, as_of).withColumn(store.PARTITION_DATE, utc_date(F.col("event_at")))
     writer = rows.writeStream.format("parquet").partitionBy(store.PARTITION_DATE).outputMode("append")
     run_available(writer, f"{base}/_checkpoints/stg_events", table)
     return table

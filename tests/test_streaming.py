@@ -187,6 +187,7 @@ def made_up_shop(spark, root: str, files: int = 4) -> None:
 @pytest.mark.parametrize(("job", "rows", "log"), [
     (sf.stream_revenue_daily, 40, "revenue_daily/parts"),
     (sf.stream_fact_upsert, 40, "fct_order_items_upserted/parts"),
+    (se.stream_stg_events, 80, "stg_events/_spark_metadata"),
 ])
 def test_small_files_of_a_history_are_taken_together(spark, scratch, job, rows, log):
     root = os.path.join(scratch, "src")
