@@ -30,9 +30,8 @@ def stream_ingest_events(spark: SparkSession, root: str, warehouse: str | None =
     """
     base = state_root(spark, root, warehouse)
     table = f"{base}/raw_events"
-    rows = (stream_source(spark, root, "events", EVENTS_SCHEMA)
-            .where(F.col("created_at") >= F.lit(as_utc(cutoff)))
-            .withColumn(store.PARTITION_DATE, utc_date(F.col("created_at"))))
+    arriving = stream_source(spark, root, "events", EVENTS_SCHEMA)
+    rows = gather_days(arriving.where(F.col("created_at") >= F.lit(as_utc(cutoff))), "created_at").withColumn(store.PARTITION_DATE, utc_date(F.col("created_at")))
     writer = rows.writeStream.format("parquet").partitionBy(store.PARTITION_DATE).outputMode("append")
     run_available(writer, f"{base}/_checkpoints/raw_events", table)
     return spark.read.parquet(table).select(*EVENTS_SCHEMA.fieldNames())

@@ -190,6 +190,7 @@ def made_up_shop(spark, root: str, files: int = 4) -> None:
     (se.stream_stg_events, 80, "stg_events/_spark_metadata"),
     (se.stream_session_summary, 40, "stg_events/_spark_metadata"),
     (se.stream_abandoned_carts, 40, "stg_events/_spark_metadata"),
+    (se.stream_ingest_events, 80, "raw_events/_spark_metadata"),
 ])
 def test_small_files_of_a_history_are_taken_together(spark, scratch, job, rows, log):
     root = os.path.join(scratch, "src")
