@@ -9,7 +9,7 @@ from conftest import folder
 from pyspark.sql import functions as F
 
 from retail_mart.plans import ingestion, mart
-from retail_mart.plans.predictive import early_session_features
+from retail_mart.plans.predictive import early_session_features, purchase_propensity_session
 from retail_mart.sources.schema import SourceSchemaError
 from retail_mart.streaming import events as stream_events
 
@@ -40,3 +40,21 @@ def test_only_open_sessions_without_a_purchase_are_scored(spark):
         "*", F.timestamp_seconds("t").alias("event_at"), F.lit(1).alias("customer_id"), F.lit("x").alias("traffic_source"), F.lit("y").alias("browser"))
     users = spark.createDataFrame([(1, 30)], "customer_id int, age int")
     assert {r.session_id: r.label for r in early_session_features(events, users).collect()} == {"a": 1.0, "d": 0.0}
+
+
+def test_session_features_are_computed_once(spark, scratch):
+    """Made-up visits: training and scoring read the stored features, not the clickstream."""
+    visits = spark.range(80).select(F.col("id").alias("visit"), F.explode(F.sequence(F.lit(1), F.lit(5))).alias("step"))
+    at = F.timestamp_seconds(1743465600 + F.col("visit") * 172800 + F.col("step") * 60)
+    visits.select((F.col("visit") * 10 + F.col("step")).alias("id"), (F.col("visit") % 9).alias("user_id"), F.col("step").cast("long").alias("sequence_number"),
+                  F.concat(F.lit("s"), "visit").alias("session_id"), at.alias("created_at"),
+                  *[F.lit("x").alias(c) for c in ("ip_address", "city", "state", "postal_code", "browser", "traffic_source", "uri")],
+                  F.when((F.col("step") == 5) & (F.col("visit") % 2 == 0), "purchase").otherwise("product").alias("event_type")
+                  ).write.parquet(f"{scratch}/web_events.parquet")
+    people = spark.range(9).select("id", F.lit(30).cast("long").alias("age"), F.lit(1.0).alias("latitude"), F.lit(1.0).alias("longitude"),
+                                   F.timestamp_seconds(F.lit(0)).alias("created_at"), *[F.lit("x").alias(c) for c in (
+                                       "gender", "city", "state", "country", "postal_code", "traffic_source", "email")])
+    people.write.parquet(f"{scratch}/shop_users.parquet")
+    scores = purchase_propensity_session(spark, scratch)
+    assert scores.count() == scores.where("started_at >= '2025-07-01'").count() > 0
+    assert not [f for f in scores.inputFiles() if "web_events" in f]
