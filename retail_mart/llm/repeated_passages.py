@@ -3,7 +3,8 @@
 Every string of ``LENGTH`` bytes chooses an anchor among the shorter strings in it, by their hashes alone, so equal
 strings choose equal anchors at the same offset. Neighbouring strings share an anchor and together cover a region: where
 equal regions meet under an anchor, all their strings repeat. Only where different regions share an anchor (at the
-edges of repeated passages) are the strings compared one by one.
+edges of repeated passages) are the strings compared one by one. Under an anchor with many different regions, such as a phrase
+that is common in other contexts, each string goes its own way by its hash, so that no task compares them all.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from retail_mart.llm.substrings import anchors, window_hashes
 
 LENGTH = 200
 CHUNK = 1 << 20  # bytes of short texts that are hashed together
+CROWD = 4096  # different regions under one anchor that are still compared in one task
 
 
 REGION = "gram long, region long, key long, start long, more array<long>, strings long"
@@ -79,6 +81,24 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "text": pa.array([squeeze.compress(x.as_py()) for x in batch["text"]], pa.binary())})
 
 
+CUT = "gram long, key long, start long, alone boolean, text binary"
+
+
+def _spread(rows: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
+    """Regions to compare under their anchor and, of crowded anchors, a row without text for every string, under its own hash."""
+    names, kinds = ["gram", "key", "start", "alone", "text"], (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+    few = [r for r in rows if not r[5]]
+    yield pa.record_batch([pa.array([r[k] for r in few], kind) for k, kind in enumerate(kinds)], names=names)
+    many = [r for r in rows if r[5]]
+    for at in range(0, len(many), 1024):
+        part = many[at:at + 1024]
+        hashes = [window_hashes(np.frombuffer(r[4], dtype=np.uint8), length) for r in part]
+        count = [len(h) for h in hashes]
+        start = np.concatenate([r[2] + np.arange(n) for r, n in zip(part, count)])
+        yield pa.record_batch([np.concatenate(hashes).view(np.int64), np.repeat([r[1] for r in part], count), start,
+                               pa.array(np.repeat([r[3] for r in part], count)), pa.nulls(len(start), pa.binary())], names=names)
+
+
 def _cut_regions(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = ZstdDecompressor()
@@ -86,15 +106,15 @@ def _cut_regions(length: int):
             rows: list[tuple] = []
             for key, packed, parts in zip(batch["key"].to_pylist(), batch["text"], batch["parts"].to_pylist()):
                 text = expand.decompress(packed.as_py())
-                rows += [(p["gram"], key, p["start"], p["alone"], text[p["start"]:p["start"] + p["strings"] - 1 + length]) for p in parts]
-            yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()))], names=["gram", "key", "start", "alone", "text"])
+                rows += [(p["gram"], key, p["start"], p["alone"], text[p["start"]:p["start"] + p["strings"] - 1 + length], p["crowded"]) for p in parts]
+            yield from _spread(rows, length)
 
     return run
 
 
 def _repeated_strings(table: pa.Table, length: int) -> pa.RecordBatch:
     """Byte spans of the strings that are in more than one of the regions; regions that aren't ``alone`` are marked already."""
+    table = table.filter(table["text"].is_valid())
     texts = table["text"].to_pylist()
     sizes = np.array([len(x) for x in texts], dtype=np.int64)
     hashes = window_hashes(np.frombuffer(b"".join(texts), dtype=np.uint8), length)
@@ -111,6 +131,15 @@ def _repeated_strings(table: pa.Table, length: int) -> pa.RecordBatch:
     return pa.record_batch({"key": table["key"].to_numpy()[of], "start": start, "stop": start + (last - first) + length})
 
 
+def _repeated_hashes(table: pa.Table, length: int) -> pa.RecordBatch:
+    """Byte spans of the strings, given by their hashes only, that are there more than once."""
+    table = table.filter(table["text"].is_null())
+    _, which, count = np.unique(table["gram"].to_numpy(), return_inverse=True, return_counts=True)
+    found = table.filter(pa.array((count[which] > 1) & table["alone"].to_numpy()))
+    start = found["start"].to_numpy()
+    return pa.record_batch({"key": found["key"].to_numpy(), "start": start, "stop": start + length})
+
+
 def _compare_strings(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -122,9 +151,11 @@ def _compare_strings(length: int):
                 whole = int(np.searchsorted(grams, grams[-1]))  # rows before the last, still open anchor
                 if whole:
                     yield _repeated_strings(table.slice(0, whole), length)
+                    yield _repeated_hashes(table.slice(0, whole), length)
                     held = table.slice(whole).to_batches()
         if held:
             yield _repeated_strings(pa.Table.from_batches(held), length)
+            yield _repeated_hashes(pa.Table.from_batches(held), length)
 
     return run
 
@@ -149,7 +180,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))})
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
 
     Returns ``doc_id``, ``kept`` (the remaining UTF-8 bytes) and ``removed`` (maximal spans, as byte offsets ``start`` and
@@ -164,13 +195,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     gram = Window.partitionBy("gram")
     ranked = regions.repartition("gram").select("*", F.row_number().over(same).alias("place"), F.lead("key").over(same).isNull().alias("end"))
     marked = ranked.select("*", ((F.col("place") == 1) & F.col("end") & F.col("more").isNull()).alias("alone"),
-                           (F.min("region").over(gram) != F.max("region").over(gram)).alias("mixed"))
+                           (F.min("region").over(gram) != F.max("region").over(gram)).alias("mixed"),
+                           (F.count_if(F.col("place") == 1).over(gram) > crowd).alias("crowded"))
     shared = store(marked.where("mixed OR NOT alone").drop("region", "end"), "shared-regions")
 
     packed = rows.mapInArrow(_pack, "doc_id long, key long, text binary")
     edges = (shared.where("mixed AND place = 1").groupBy("key")
-             .agg(F.collect_set(F.struct("gram", "start", "strings", "alone")).alias("parts")))
-    once = packed.join(edges, "key").select("key", "text", "parts").mapInArrow(_cut_regions(length), "gram long, key long, start long, alone boolean, text binary")
+             .agg(F.collect_set(F.struct("gram", "start", "strings", "alone", "crowded")).alias("parts")))
+    once = packed.join(edges, "key").select("key", "text", "parts").mapInArrow(_cut_regions(length), CUT)
     partly = (once.repartition("gram").sortWithinPartitions("gram")
               .mapInArrow(_compare_strings(length), "key long, start long, stop long"))
     starts = F.concat(F.array("start"), F.coalesce("more", F.array().cast("array<long>")))

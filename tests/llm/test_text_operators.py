@@ -203,6 +203,15 @@ def test_repeated_passages_to_the_byte(docs, nothing):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_crowded_anchors_give_the_same_repeats(spark):
+    """Made-up texts with one phrase in many contexts, some of which repeat: where strings are compared changes nothing."""
+    rng = random.Random(5)
+    phrase, places = "the phrase that everybody uses", [f"{rng.getrandbits(90):025x}" for _ in range(60)]
+    texts = spark.createDataFrame([(k, f"{rng.choice(places)} {phrase} {rng.choice(places)}" * rng.randint(1, 2)) for k in range(400)], "doc_id long, text string")
+    found = [sorted((r.doc_id, bytes(r.kept), str(r.removed)) for r in repeated_passages.remove_repeats(texts, 40, crowd).collect()) for crowd in (0, 1 << 40)]
+    assert found[0] == found[1] and any(r[1] for r in found[0])
+
+
 def test_fingerprints_choose_the_rightmost_least_hash(spark, docs, nothing):
     def one(text: str) -> str:
         codes = [r.h for r in spark.createDataFrame([(k, w) for k, w in enumerate(text.lower().split())], "k int, w string")
