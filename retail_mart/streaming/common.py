@@ -42,11 +42,11 @@ def stream_source(spark: SparkSession, root: str, name: str, schema, batch_bytes
 def gather_days(source: DataFrame, at: str) -> DataFrame:
     """Rows of a stream source brought together by the UTC date of ``at``, so that a batch writes few files a day, by many tasks.
 
-    A day goes to one task for every million rows or file that it arrives in, up to 16, so a large day is split.
+    Tasks get about equally many rows, in the order of their dates: small days share a task and a large day is split by ``id``.
+    A batch so writes no more files than it has days and tasks together.
     """
     tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = F.pmod(F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / 1_000_000)), F.lit(16))
-    return source.select("*", piece.alias("__piece")).repartition(tasks, utc_date(F.col(at)), "__piece").drop("__piece")
+    return source.repartitionByRange(tasks, utc_date(F.col(at)), F.xxhash64("id"))
 
 
 def state_root(spark: SparkSession, root: str, warehouse: str | None = None) -> str:

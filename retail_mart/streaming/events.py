@@ -144,20 +144,24 @@ def stream_session_summary(spark: SparkSession, root: str, warehouse: str | None
     summary_table = f"{base}/session_summary"
     bucket = F.pmod(F.xxhash64("session_id"), F.lit(buckets)).cast("int")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def touched_again(batch: DataFrame, stored: DataFrame) -> DataFrame | None:
         spans = batch.groupBy(F.col("session_id").alias("touched")).agg(
             F.min("event_at").alias("first"), F.max("event_at").alias("last")).checkpoint()
-        stored = store.read_keyed(spark, summary_table)
-        known = spans.select("first", "last")
-        if stored is not None:
-            known = known.union(stored.join(spans, F.col("session_id").eqNullSafe(F.col("touched")), "left_semi")
-                                .select("started_at", "ended_at"))
+        known = spans.select("first", "last").union(
+            stored.join(spans, F.col("session_id").eqNullSafe(F.col("touched")), "left_semi").select("started_at", "ended_at"))
         first, last = known.agg(utc_date(F.min("first")), utc_date(F.max("last"))).first()
         if first is None:
-            return
-        events = (spark.read.parquet(staged_table).where(F.col(store.PARTITION_DATE).between(F.lit(first), F.lit(last)))
-                  .join(spans, F.col("session_id").eqNullSafe(F.col("touched")), "left_semi").select(*STAGED_COLUMNS))
-        store.merge_by_key(spark, summary_table, summarise_sessions(dedup_events(events)), ["session_id"], "bucket", bucket)
+            return None
+        return (spark.read.parquet(staged_table).where(F.col(store.PARTITION_DATE).between(F.lit(first), F.lit(last)))
+                .join(spans, F.col("session_id").eqNullSafe(F.col("touched")), "left_semi"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        stored = store.read_keyed(spark, summary_table)
+        # Before the first merge every staged session is new, so none has to be looked up.
+        events = spark.read.parquet(staged_table) if stored is None else touched_again(batch, stored)
+        if events is not None:
+            summaries = summarise_sessions(dedup_events(events.select(*STAGED_COLUMNS)))
+            store.merge_by_key(spark, summary_table, summaries, ["session_id"], "bucket", bucket)
 
     ensure_checkpoint_dir(spark)
     run_available(_staged_as_stream(spark, staged_table).writeStream.foreachBatch(upsert), f"{base}/_checkpoints/session_summary")

@@ -197,3 +197,13 @@ def test_small_files_of_a_history_are_taken_together(spark, scratch, job, rows,
     made_up_shop(spark, root)
     assert job(spark, root, warehouse=scratch).count() == rows
     assert len(store.list_children(spark, f"{state_root(spark, root, scratch)}/{log}")) == 1  # a batch adds an entry
+
+
+@pytest.mark.parametrize(("job", "table"), [(se.stream_session_summary, "stg_events"), (se.stream_ingest_events, "raw_events")])
+def test_a_batch_writes_no_more_files_than_days_and_tasks(spark, scratch, job, table):
+    root = os.path.join(scratch, "src")
+    made_up_shop(spark, root)
+    job(spark, root, warehouse=scratch)
+    stored = spark.read.parquet(f"{state_root(spark, root, scratch)}/{table}")
+    assert stored.count() == 80
+    assert len(stored.inputFiles()) <= 40 + int(spark.conf.get("spark.sql.shuffle.partitions"))
