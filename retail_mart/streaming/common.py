@@ -16,7 +16,7 @@ from retail_mart.sources.tables import SOURCE_FILES, source_path
 
 # Layout version of stream checkpoints and keyed state tables. A change to a stream's state schema
 # or output layout bumps it, so a new build starts fresh state instead of resuming incompatible state.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 # Source files that a micro-batch takes at once. Every batch has costs of its own, such as reading the tables that it is joined
 # with and the stored table that it is merged into, so a long history is read in few large batches.

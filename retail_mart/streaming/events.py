@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.functions.dates import utc_date, utc_hour
+from retail_mart.functions.dates import month_start, utc_date, utc_hour
 from retail_mart.operators.staging import stg_events
 from retail_mart.plans.clickstream import abandoned_carts, dedup_events, summarise_sessions
 from retail_mart.plans.models import staged_models
@@ -200,7 +200,9 @@ def stream_abandoned_carts(spark: SparkSession, root: str, warehouse: str | None
         newest = batch.agg(F.unix_micros(F.max("event_at"))).first()[0]
         if newest is not None:
             passed = F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {24 * (lateness_days + 1)} HOURS")
-            store.merge_by_key(spark, table, unreported(F.least(passed, last)), ["session_id", "customer_id"], "carted_on", utc_date(F.col("carted_at")))
+            # By month: carts are few, and files for every day would take longer to write than to find them.
+            store.merge_by_key(spark, table, unreported(F.least(passed, last)), ["session_id", "customer_id"], "carted_month",
+                               month_start(utc_date(F.col("carted_at"))))
 
     ensure_checkpoint_dir(spark)
     run_available(_staged_as_stream(spark, staged_table).writeStream.foreachBatch(judge), f"{base}/_checkpoints/abandoned_carts")

@@ -207,3 +207,11 @@ def test_a_batch_writes_no_more_files_than_days_and_tasks(spark, scratch, job, t
     stored = spark.read.parquet(f"{state_root(spark, root, scratch)}/{table}")
     assert stored.count() == 80
     assert len(stored.inputFiles()) <= 40 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_abandoned_carts_are_stored_by_month(spark, scratch):
+    root = os.path.join(scratch, "src")
+    made_up_shop(spark, root)
+    se.stream_abandoned_carts(spark, root, warehouse=scratch)
+    files = store.read_keyed(spark, f"{state_root(spark, root, scratch)}/abandoned_carts").inputFiles()
+    assert len({os.path.dirname(f) for f in files}) == 2  # the shop's 40 days lie in two months
